@@ -1,0 +1,49 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+The link graph and the mention table are dominated by a few popular targets (one
+country can be linked from most pages). A plain shuffle join sends all rows of such a
+key to one task. ``salted_join`` finds the hot keys with one aggregation, spreads their
+rows over ``salts`` sub-keys on the big side, and replicates only the matching rows of
+the small side, which per key are few (an entity has a handful of classes).
+
+The hot-key list is bounded by construction: a key is hot when it holds at least
+``hot_share`` of the rows, so there are at most ``1 / hot_share`` of them, and only that
+list is broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_keys(big: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``hot_share`` of the rows of ``big``; at most 1/hot_share rows."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(2, int(total * hot_share))
+    return counts.filter(F.col("_n") >= threshold).select(key)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot_share: float = 0.01, salts: int = 16, hot: DataFrame | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` split over ``salts`` tasks.
+
+    ``how`` is 'inner' or 'left_semi' or 'left_anti'; the result equals the plain join.
+    Salts of the big side come from a hash of the row, so a retried task salts alike.
+    """
+    hot = hot_keys(big, key, hot_share) if hot is None else hot
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(hot, key, "left")
+                  .withColumn(SALT, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot"))
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = F.transform(spread, lambda s: s.cast("int"))
+    salted_small = (small.join(hot, key, "left")
+                    .withColumn(SALT, F.explode(spread))
+                    .drop("_hot"))
+    return salted_big.join(salted_small, [key, SALT], how).drop(SALT)
