@@ -441,3 +441,42 @@ def merge_page_edits(spark: SparkSession, folder: str) -> DataFrame:
 def late_edit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that arrived more than a day after their event time."""
     return edt.late_edits(_inputs(spark, folder).edits(), 86400)
+
+
+# ---------------------------------------------------------------- edit feed as a stream
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_dedup_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The edit feed read as a stream, each change written once."""
+    from nerforge.streaming.edits import run_dedup_edits
+    out, ckpt = _stream_paths(spark, "stream-dedup-edits")
+    return run_dedup_edits(spark, _inputs(spark, folder).path("page_edits"), out, ckpt)
+
+
+def stream_edits_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct changes and pages per event-time hour and op, 30 days of lateness allowed."""
+    from nerforge.streaming.edits import run_edits_per_hour
+    out, ckpt = _stream_paths(spark, "stream-edits-per-hour")
+    return run_edits_per_hour(spark, _inputs(spark, folder).path("page_edits"), out, ckpt)
+
+
+def stream_latest_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table kept current by the streamed feed, on top of the dump."""
+    from nerforge.streaming.edits import run_latest_page_state
+    inp = _inputs(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream-page-state")
+    return run_latest_page_state(spark, inp.pages(), inp.path("page_edits"), out, ckpt)
+
+
+def stream_edit_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed mentions of each new revision as the feed streams in."""
+    from nerforge.streaming.edits import run_edit_mentions
+    inp = _inputs(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream-edit-mentions")
+    dictionary = ent.build_dictionary(inp.types, inp.redirects)
+    return run_edit_mentions(spark, dictionary, inp.path("page_edits"), out, ckpt, inp.language)
