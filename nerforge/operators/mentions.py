@@ -55,35 +55,40 @@ def group_replacements(typed: DataFrame) -> DataFrame:
         r["entity_class"].alias("entity_class"))).alias("replacements"))
 
 
-def replacement_map(replacements):
-    """map<link marker, typed marker> in which the first replacement of a marker wins."""
-    by_marker = F.sort_array(F.transform(replacements, lambda r, i: F.struct(
-        r["form"].alias("form"), r["entity"].alias("entity"), i.alias("pos"),
-        r["entity_class"].alias("entity_class"))))
-    first = F.filter(by_marker, lambda r, i: (i == 0) | (
-        (F.get(by_marker, i - 1)["form"] != r["form"]) | (F.get(by_marker, i - 1)["entity"] != r["entity"])))
-    return F.map_from_entries(F.transform(first, lambda r: F.struct(
-        F.concat(F.lit("{["), r["form"], F.lit("|"), r["entity"], F.lit("]}")),
-        typed_marker(r["form"], r["entity_class"]))))
+def replacement_lookup(typed: DataFrame) -> DataFrame:
+    """(iri, lookup): per article, map<link marker, typed marker>.
+
+    Applying the ordered replacement list one by one rewrites every occurrence of a
+    marker with its first replacement in list order; later replacements of the same
+    marker find nothing left. So the map takes, per (form, entity), the replacement of
+    least precedence. Both aggregations run on one hash partitioning by iri: the
+    per-marker minimum is partial-aggregated map-side, then each article's map is built
+    once, so rewriting a text costs one lookup per marker, not one pass per replacement.
+    """
+    firsts = (typed.repartition("iri")
+              .groupBy("iri", "form", "entity")
+              .agg(F.min(_precedence(F.struct("form", "entity", "entity_class"))).alias("p")))
+    entry = F.struct(F.concat(F.lit("{["), F.col("form"), F.lit("|"), F.col("entity"), F.lit("]}")),
+                     typed_marker(F.col("form"), F.col("p.entity_class")))
+    return firsts.groupBy("iri").agg(F.map_from_entries(F.collect_list(entry)).alias("lookup"))
 
 
 MARKER_WRAP = r"\{\[.+?\|.+?\]\}"
 
 
-def annotate_articles(rendered: DataFrame, replacements: DataFrame) -> DataFrame:
+def annotate_articles(rendered: DataFrame, typed: DataFrame) -> DataFrame:
     """Rewrite link markers of typed mentions into typed markers ``<[form|Class]>``.
 
-    An inner join on iri: articles without typed mentions vanish. Each marker is looked
-    up once in a per-article map (first replacement in list order wins), instead of one
-    pass over the text per replacement.
+    An inner join on iri: articles without typed mentions vanish. ``typed`` holds the
+    typed mentions of the rendered text; each marker is looked up once in its article's
+    map (see ``replacement_lookup``).
     """
-    joined = rendered.join(replacements, "iri", "inner")
-    lookup = replacement_map(F.col("replacements"))
+    joined = rendered.join(replacement_lookup(typed), "iri", "inner")
     wrapped = F.regexp_replace(F.replace(F.col("text"), F.lit("\x01"), F.lit("")),
                                MARKER_WRAP, "\x01$0\x01")
     pieces = F.split(wrapped, "\x01")
     annotated = F.array_join(F.transform(pieces, lambda p, i: F.when(
-        i % 2 == 1, F.coalesce(F.try_element_at(lookup, p), p)).otherwise(p)), "")
+        i % 2 == 1, F.coalesce(F.try_element_at(F.col("lookup"), p), p)).otherwise(p)), "")
     extra = [c for c in rendered.columns if c not in ("iri", "text")]
     return joined.select("iri", *extra, annotated.alias("text"))
 

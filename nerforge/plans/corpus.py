@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from nerforge.operators.articles import drop_empty, drop_redirects, key_articles, render_articles
 from nerforge.operators.entities import DEFAULT_CLASSES, build_dictionary
-from nerforge.operators.mentions import (annotate_articles, group_replacements, rendered_mentions,
-                                         type_mentions, unlink_remaining)
+from nerforge.operators.mentions import (annotate_articles, rendered_mentions, type_mentions,
+                                         unlink_remaining)
 from nerforge.operators.selection import (linking_pages, primary_topics, select_articles,
                                           selected_pages)
 from nerforge.operators.sentences import select_sentences, tag_articles
@@ -62,8 +62,7 @@ def corpus_parts(pages: DataFrame, types: DataFrame, redirects: DataFrame,
         rendered = stage(rendered, "rendered")
     rendered = drop_empty(rendered)
     typed = type_mentions(rendered_mentions(rendered), dictionary)
-    replacements = group_replacements(typed)
-    annotated = unlink_remaining(annotate_articles(rendered, replacements))
+    annotated = unlink_remaining(annotate_articles(rendered, typed))
     corpus = select_sentences(tag_articles(annotated), keep)
     return CorpusParts(dictionary, selected, articles, rendered, typed, annotated, corpus)
 

@@ -236,9 +236,8 @@ def _parts(spark: SparkSession, folder: str, filtered: bool = True, keep: str =
 
 def annotate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Selected articles with typed mentions rewritten to <[form|Class]> markers."""
-    inp = _inputs(spark, folder)
     parts = _parts(spark, folder)
-    return men.annotate_articles(parts.rendered, men.group_replacements(parts.typed))
+    return men.annotate_articles(parts.rendered, parts.typed)
 
 
 def unlink_remaining_markers(spark: SparkSession, folder: str) -> DataFrame:
