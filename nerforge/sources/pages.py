@@ -79,3 +79,15 @@ def read_wiki_xml(spark: SparkSession, path: str) -> DataFrame:
         F.col("revision.id").alias("revision_id"),
         F.coalesce(F.col("revision.text._VALUE"), F.lit("")).alias("body"),
     )
+
+
+def ingest_wiki_xml(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load a wiki XML dump and write it as the staged (title, ns, revision_id, body) page
+    table at ``out``; returns the written table.
+
+    This replaces converting the dump to SequenceFiles with an external tool: the XML
+    is split by Spark's reader at ``<page>`` boundaries, so a multi-gigabyte dump file
+    is read in parallel.
+    """
+    read_wiki_xml(spark, path).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
