@@ -37,17 +37,33 @@ def field_count(line: Column) -> Column:
     return F.size(line_fields(line)).cast("int")
 
 
-def line_kind(line: Column, fields: Column | None = None) -> Column:
+# Exactly four non-empty fields, the first at the very start, trailing white space allowed:
+# the same lines as "four fields after stripping and splitting, first field non-empty",
+# matched in one linear pass with the first three fields captured.
+FIELD = r"([^ \t\n\x0B\f\r]+)"
+FOUR_FIELDS = rf"^{FIELD}{WS}+{FIELD}{WS}+{FIELD}{WS}+[^ \t\n\x0B\f\r]+{WS}*$"
+BLANK_LINE = rf"^{WS}*$"
+
+
+def is_accepted(line: Column) -> Column:
+    return ~line.startswith("#") & line.rlike(FOUR_FIELDS)
+
+
+def line_kind(line: Column) -> Column:
     """One of ``comment``, ``blank``, ``accepted`` or ``malformed``."""
-    fields = line_fields(line) if fields is None else fields
     return (
         F.when(line.startswith("#"), F.lit(COMMENT))
-        .when(stripped_line(line) == "", F.lit(BLANK))
-        .when((F.size(fields) == 4) & (F.get(fields, 0) != ""), F.lit(ACCEPTED))
+        .when(line.rlike(BLANK_LINE), F.lit(BLANK))
+        .when(line.rlike(FOUR_FIELDS), F.lit(ACCEPTED))
         .otherwise(F.lit(MALFORMED))
     )
 
 
+def field(line: Column, i: int) -> Column:
+    """Field ``i`` (1 to 3) of an accepted line, brackets dropped."""
+    return drop_brackets(F.regexp_extract(line, FOUR_FIELDS, i))
+
+
 def drop_brackets(c: Column) -> Column:
     """Remove every ``<`` and ``>``, not only the outer pair."""
     return F.translate(c, "<>", "")

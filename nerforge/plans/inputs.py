@@ -18,6 +18,20 @@ from nerforge.sources.triples import parse_triples, read_lines
 DUMPS = ["type_lines", "redirect_lines", "link_lines", "topic_lines"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has task slots.
+
+    Parsing dump lines and rendering wikitext cost far more CPU than moving the rows, so
+    a table stored as a few large row groups (one scan task each) is spread over every
+    slot first. A large input already splits into more scan tasks than slots, and is
+    left as it is: no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 @dataclass
 class Inputs:
     spark: SparkSession
@@ -28,13 +42,13 @@ class Inputs:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def lines(self, dump: str) -> DataFrame:
-        return read_lines(self.spark, self.path(dump))
+        return spread(read_lines(self.spark, self.path(dump)))
 
     def triples(self, dump: str, keep_line: bool = False) -> DataFrame:
         return parse_triples(self.lines(dump), keep_line=keep_line)
 
     def pages(self) -> DataFrame:
-        return read_pages(self.spark, self.path("wiki_pages"))
+        return spread(read_pages(self.spark, self.path("wiki_pages")))
 
     def edits(self) -> DataFrame:
         return read_edits(self.spark, self.path("page_edits"))

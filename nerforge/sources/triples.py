@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nerforge.functions.triples import (ACCEPTED, BLANK, COMMENT, MALFORMED, drop_brackets,
+from nerforge.functions.triples import (ACCEPTED, BLANK, COMMENT, MALFORMED, field, is_accepted,
                                         line_fields, line_kind)
 
 TRIPLE_COLUMNS = ["line_no", "subject", "predicate", "object"]
@@ -24,23 +24,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (comment, blank, accepted, malformed) and ``fields`` (field count)."""
-    fields = line_fields(F.col("line"))
-    return (lines.withColumn("_fields", fields)
-            .withColumn("kind", line_kind(F.col("line"), F.col("_fields")))
-            .withColumn("fields", F.size("_fields").cast("int")))
+    return (lines.withColumn("kind", line_kind(F.col("line")))
+            .withColumn("fields", F.size(line_fields(F.col("line"))).cast("int")))
 
 
 def parse_triples(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Accepted lines as (line_no, subject, predicate, object); comments, blanks and
     malformed lines are left out. ``keep_line`` also keeps the raw ``line``."""
-    fields = line_fields(F.col("line"))
-    parsed = (lines.withColumn("_f", fields)
-              .filter(line_kind(F.col("line"), F.col("_f")) == ACCEPTED)
-              .select("line_no",
-                      drop_brackets(F.get("_f", 0)).alias("subject"),
-                      drop_brackets(F.get("_f", 1)).alias("predicate"),
-                      drop_brackets(F.get("_f", 2)).alias("object"),
-                      "line"))
+    line = F.col("line")
+    parsed = (lines.filter(is_accepted(line))
+              .select("line_no", field(line, 1).alias("subject"), field(line, 2).alias("predicate"),
+                      field(line, 3).alias("object"), "line"))
     return parsed if keep_line else parsed.drop("line")
 
 
@@ -61,11 +55,10 @@ def line_profile(lines: DataFrame, dump: str) -> DataFrame:
     Counting and the distinct count happen in one aggregation; the distinct count is of
     the bracket-stripped (subject, predicate, object).
     """
-    kinds = classify_lines(lines)
+    kinds = lines.withColumn("kind", line_kind(F.col("line")))
+    line = F.col("line")
     triple = F.when(F.col("kind") == ACCEPTED, F.struct(
-        drop_brackets(F.get("_fields", 0)).alias("s"),
-        drop_brackets(F.get("_fields", 1)).alias("p"),
-        drop_brackets(F.get("_fields", 2)).alias("o")))
+        field(line, 1).alias("s"), field(line, 2).alias("p"), field(line, 3).alias("o")))
     return kinds.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == COMMENT).alias("comments"),
