@@ -81,3 +81,30 @@ def build_corpus(pages: DataFrame, types: DataFrame, redirects: DataFrame,
     """
     return corpus_parts(pages, types, redirects, links, topics, language, filter_references,
                         keep, classes, staged).corpus
+
+
+def changed_page_ids(edits: DataFrame) -> DataFrame:
+    """Distinct page_ids the edit feed touches (edits, creates and deletes)."""
+    return edits.select("page_id").distinct()
+
+
+def refresh_corpus(corpus: DataFrame, pages: DataFrame, edits: DataFrame, types: DataFrame,
+                   redirects: DataFrame, links: DataFrame | None, topics: DataFrame | None,
+                   language: str = "pt", filter_references: bool = True, keep: str = "last",
+                   classes=DEFAULT_CLASSES) -> DataFrame:
+    """The corpus after the edit feed, rebuilding only the pages the feed changed.
+
+    Rows of changed pages leave ``corpus`` (an anti-join on page_id, so deleted pages
+    go); the latest version of each changed page, deletes removed, runs through the
+    whole corpus job; the two parts are unioned. The rendering, the costly step, runs
+    only over changed pages. ``corpus`` must carry page_id and stem from one row per
+    page_id, as the page table after merging does.
+    """
+    from nerforge.operators.edits import merge_page_edits
+
+    changed = changed_page_ids(edits)
+    kept = corpus.join(changed, "page_id", "left_anti")
+    touched = merge_page_edits(pages.join(changed, "page_id", "left_semi"), edits)
+    rebuilt = build_corpus(touched, types, redirects, links, topics, language, filter_references,
+                           keep, classes)
+    return kept.unionByName(rebuilt.select(*corpus.columns))

@@ -479,3 +479,20 @@ def stream_edit_mentions(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _stream_paths(spark, "stream-edit-mentions")
     dictionary = ent.build_dictionary(inp.types, inp.redirects)
     return run_edit_mentions(spark, dictionary, inp.path("page_edits"), out, ckpt, inp.language)
+
+
+def incremental_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus of the page table refreshed with the edit feed, only changed pages rebuilt.
+
+    The corpus before the feed is built from the page dump (one row per page_id) and
+    written once; the refresh then replaces the sentences of changed pages and removes
+    deleted ones.
+    """
+    from nerforge.plans.corpus import build_corpus, refresh_corpus
+    inp = _inputs(spark, folder)
+    pages = inp.pages().dropDuplicates(["page_id"])
+    before = build_corpus(pages, inp.types, inp.redirects, inp.links, inp.topics, inp.language)
+    path = work_path(spark, "corpus-before-feed")
+    before.write.parquet(path)
+    return refresh_corpus(spark.read.parquet(path), inp.pages(), inp.edits(), inp.types,
+                          inp.redirects, inp.links, inp.topics, inp.language)
