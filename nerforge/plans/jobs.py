@@ -496,3 +496,67 @@ def incremental_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
     before.write.parquet(path)
     return refresh_corpus(spark.read.parquet(path), inp.pages(), inp.edits(), inp.types,
                           inp.redirects, inp.links, inp.topics, inp.language)
+
+
+# ---------------------------------------------------------------- tagger
+
+
+def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Token rows of every entity sentence of the corpus, written once for reuse."""
+    rows = sen.token_rows(build_ner_corpus_all_sentences(spark, folder))
+    path = work_path(spark, "token-rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _fit(spark: SparkSession, folder: str):
+    from nerforge.operators.tagger import held_out, train_tagger
+    rows = _training_rows(spark, folder)
+    model = train_tagger(rows.filter(~held_out(rows)))
+    return rows, model
+
+
+def train_ner_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the tagger on the corpus token rows outside the held-out share; the model is
+    saved under the shared folder. Returns (label, train_tokens, model_path)."""
+    from nerforge.operators.tagger import held_out
+    rows, model = _fit(spark, folder)
+    path = work_path(spark, "ner-tagger")
+    model.write().save(path)
+    return (rows.filter(~held_out(rows)).groupBy("label").agg(F.count(F.lit(1)).alias("train_tokens"))
+            .withColumn("model_path", F.lit(path)))
+
+
+def tag_sentences_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of sentences of articles outside the corpus with the tagger's label.
+
+    Outside the corpus are the non-redirect articles the link-graph selection leaves
+    out; they are rendered, their link markers reduced to text, split into sentences
+    and tagged: (iri, page_id, sentence_no, token_no, token, predicted).
+    """
+    from nerforge.functions.tokens import sentences
+    from nerforge.functions.wikitext import unlink
+    from nerforge.operators.tagger import apply_tagger
+    _, model = _fit(spark, folder)
+    inp = _inputs(spark, folder)
+    articles = _articles(inp)
+    outside = articles.join(selection(inp.types, inp.redirects, inp.links, inp.topics), "iri", "left_anti")
+    text = art.render_articles(outside, inp.language)
+    split = text.select("iri", "page_id", F.posexplode(sentences(unlink(F.col("text")))).alias("pos", "s"))
+    tokens = split.select("iri", "page_id", (F.col("pos") + 1).cast("int").alias("sentence_no"),
+                          F.posexplode(F.split("s", " ")).alias("tpos", "token"))
+    tokens = tokens.select("iri", "page_id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
+                           "token")
+    return apply_tagger(model, tokens)
+
+
+def evaluate_ner_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class token precision, recall and F1 of the tagger on held-out corpus sentences."""
+    from nerforge.operators.tagger import apply_tagger, confusion, evaluate_confusion, held_out
+    rows, model = _fit(spark, folder)
+    test = rows.filter(held_out(rows))
+    predicted = apply_tagger(model, test.drop("label"))
+    path = work_path(spark, "tagger-confusion")
+    confusion(test, predicted).write.parquet(path)
+    table = spark.read.parquet(path)
+    return evaluate_confusion(table)
