@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nerforge.llm import decontamination, fingerprints, mixing, near_duplicates, sharding, url_filters, warc
+from nerforge.llm import (
+    decontamination,
+    fingerprints,
+    languages,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    toxicity,
+    url_filters,
+    warc,
+)
 from nerforge.llm.ordering import next_in_order
+from nerforge.llm.samples import labelled_sample
 
 SHARDS = 16
 
@@ -24,6 +36,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Rows of one fold by doc_id, which no model may learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, read all records back through their index and describe them."""
     place = warc.archive_folder(spark)
@@ -48,6 +65,30 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "source", "repeats", "mix_shards")
 
 
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the text and language of three quarters of them."""
+    documents = table(spark, folder, "documents")
+    filters = languages.learn_languages(documents.filter(~held_out(4, 2)))
+    return (languages.identify_languages(documents.select("doc_id", "text"), filters)
+            .select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labels."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    sample = labelled_sample(documents, table(spark, folder, "labels").filter(~held_out(3, 1)), "toxic", most=4000)
+    return (toxicity.score_toxicity(documents, toxicity.learn_toxicity(sample))
+            .select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "hits"))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    sample = labelled_sample(documents, table(spark, folder, "labels").filter(~held_out(5, 0)), "quality", most=5000)
+    return (quality.score_quality(documents, quality.learn_quality(sample))
+            .select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited copy of it, and tell how alike the fingerprints are.
 

@@ -6,9 +6,13 @@ buffer is read in windows cut between words: memory follows the window, not the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 WINDOW = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -108,3 +112,16 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = 4 << 20):
         total += int(n)
     if batch.num_rows > start:
         yield batch.slice(start)
+
+
+def add_columns(rows: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]], text: str = "text") -> DataFrame:
+    """Add to every row the columns that ``compute`` makes of a slice of texts; existing ones of the names are replaced."""
+    added = StructType.fromDDL(fields)
+    rows = rows.drop(*added.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(text))], [*part.schema.names, *added.names])
+
+    return rows.mapInArrow(run, StructType(rows.schema.fields + added.fields))
