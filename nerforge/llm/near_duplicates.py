@@ -24,6 +24,9 @@ from nerforge.session import stage
 
 HASHES, ORDERS, DEPTH, STEP = 128, 24, 8, 5
 
+#: Places up to which documents count as neighbours in an order.
+REACH = 3
+
 
 def text_node(text: str) -> Column:
     """The node of a text: a 128-bit hash, equal for equal texts; null for null."""
@@ -79,15 +82,17 @@ def forest_neighbours(signed: DataFrame, least_depth: int = 4) -> DataFrame:
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            table = pa.Table.from_batches([batch] if last is None else [last, batch])
-            last = batch.slice(batch.num_rows - 1)
+            table = pa.Table.from_batches([batch] if last is None else [*last.to_batches(), batch]).combine_chunks()
+            seen = 0 if last is None else last.num_rows
+            last = table.slice(max(0, table.num_rows - REACH))
             tree = table.column("tree").to_numpy()
             prefix = np.frombuffer(b"".join(table.column("prefix").to_pylist()), ">u4").reshape(-1, DEPTH)
-            depth = np.cumprod(prefix[1:] == prefix[:-1], axis=1).sum(axis=1)
-            near = np.flatnonzero((tree[1:] == tree[:-1]) & (depth >= least_depth))
             node = table.column("node").combine_chunks()
-            yield pa.RecordBatch.from_arrays([node.take(pa.array(near)), node.take(pa.array(near + 1)), pa.array(depth[near], pa.int32())],
-                                             ["a", "b", "depth"])
+            for k in range(1, REACH + 1):
+                depth = np.cumprod(prefix[k:] == prefix[:-k], axis=1).sum(axis=1)
+                near = np.flatnonzero((tree[k:] == tree[:-k]) & (depth >= least_depth) & (np.arange(len(depth)) + k >= seen))
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(near)), node.take(pa.array(near + k)), pa.array(depth[near], pa.int32())],
+                                                 ["a", "b", "depth"])
 
     pairs = trees.mapInArrow(neighbours, "a binary, b binary, depth int")
     return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
