@@ -99,6 +99,36 @@ def forest_neighbours(signed: DataFrame, least_depth: int = 4) -> DataFrame:
             .agg(F.sum("depth").alias("depth")).filter("a <> b"))
 
 
+def likely_among(rows: DataFrame, nodes: DataFrame, most_bits: int = 1 << 26) -> DataFrame:
+    """The rows whose node is in ``nodes``, and a few others: a Bloom filter, so that other texts need no shuffle.
+
+    The filter has 16 bits for each node up to ``most_bits``; beyond that more rows pass,
+    and an exact join has to follow in any case.
+    """
+    bits = min(most_bits, 1 << max(10, (16 * nodes.count()).bit_length()))
+    places = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2) & np.uint64(bits - 1)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.zeros(bits, bool)
+        for batch in batches:
+            flags[places(batch.column("node"))] = True
+        packed = np.packbits(flags).view(np.int64)
+        used = np.flatnonzero(packed)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed[used])], ["place", "bits"])
+
+    filled = nodes.select("node").mapInArrow(fill, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    packed = np.zeros(bits // 64, np.int64)
+    packed[filled["place"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(packed)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(shared.value.view(np.uint8)).view(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(flags[places(batch.column("node"))].all(axis=1)))
+
+    return rows.filter("node IS NOT NULL").mapInArrow(choose, rows.schema)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
     sides = (pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text")), "a")
@@ -135,7 +165,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     nodes = signed.filter("signature IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
     pairs = stage(forest_neighbours(nodes), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stage(rows.join(involved, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
+    texts = stage(likely_among(rows.select("node", "text"), involved).join(involved, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
     ends = pairs.select("a", "b", F.struct("depth", "a", "b").alias("pair"), F.explode(F.array("a", "b")).alias("node"))
     best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
