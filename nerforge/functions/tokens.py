@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from nerforge.functions.wikitext import SENTINEL
 
-WORD = r"[\p{L}\p{M}\p{N}_]+(?:[-'][\p{L}\p{M}\p{N}_]+)*"
+# Titles and short forms whose full stop belongs to the word and ends no sentence.
+ABBREVIATIONS = ["av", "cap", "cf", "cia", "dr", "dra", "ed", "eng", "ex", "fig", "gen", "ltda", "nº", "p", "pag", "pág",
+                 "pp", "prof", "profa", "r", "séc", "sr", "sra", "sta", "sto", "vol"]
+# Numbers such as 3.5 or 1.234,5 are one word.
+WORD = r"(?:\p{N}+(?:[.,]\p{N}+)+|[\p{L}\p{M}\p{N}_]+(?:[-'][\p{L}\p{M}\p{N}_]+)*)"
 TOKEN = rf"{WORD}|\S"
 TAGGED_TOKEN = rf"(?:{WORD}|\S)(?:_[A-Z]+)?"
 # A sentence ends after '.', '!' or '?' and any closing tokens that follow it.
-SENTENCE_END = r" ([.!?](?: [.!?)\]\"])*) "
+# A full stop after a single capital letter or an abbreviation does not end it.
+NO_END = r"(?<![ ]\p{Lu}(?:_[A-Z]{1,20})?)(?<!(?i:[ ](?:" + "|".join(ABBREVIATIONS) + r")(?:_[A-Z]{1,20})?))"
+SENTENCE_END = rf"(?:{NO_END} (\.(?: [.!?)\]\"])*)| ([!?](?: [.!?)\]\"])*)) "
 # A sentence holds an entity span when a '{' token is directly followed by a token with '_'.
 ENTITY_SPAN = r"(^| )\{ \S*_"
 TYPED_MARKER = r"(?s)<\[(.*?)\]>"
@@ -58,8 +64,8 @@ def tag_entities(text: Column) -> Column:
 def sentences(text: Column) -> Column:
     """The sentences of a text: tokens joined by single spaces, split after end punctuation."""
     tokens = F.regexp_extract_all(text, F.lit(TAGGED_TOKEN), 0)
-    joined = F.concat(F.array_join(tokens, " "), F.lit(" "))
-    split = F.split(F.regexp_replace(joined, SENTENCE_END, " $1\n"), "\n")
+    joined = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+    split = F.split(F.regexp_replace(joined, SENTENCE_END, " $1$2\n"), "\n")
     return F.filter(F.transform(split, lambda s: F.trim(s)), lambda s: s != "")
 
 

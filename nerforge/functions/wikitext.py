@@ -27,14 +27,13 @@ TEMPLATE_FLAT = r"(?s)\{\{(?:.*?\}\}|(.*))"
 # Namespaces whose links are media or categorisation rather than mentions.
 MEDIA_NAMESPACES = ["File", "Ficheiro", "Imagem", "Categoria"]
 MEDIA_LINK = (r"\[\[(?:" + "|".join(MEDIA_NAMESPACES) + r"):"
-              r"(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]")
+              r"(?:[^\[\]]++|\[\[[^\[\]]*+\]\]|\[[^\[\]]*+\]|\[(?!\[)|\](?!\]))*+\]\]")
 HEADING_LINE = r"(?m)^=[^\n]*=[ \t\r]*$"
 LINK = r"\[\[([^\[\]]*+)\]\](\p{L}*+)"
 QUOTE_RUN = r"'{2,}"
 EDGE_SPACE = r"^\s+|\s+$"
 
-# Depth to which nested templates are removed innermost first before the flat rule.
-TEMPLATE_DEPTH = 6
+TEMPLATE_EDGE = r"\{\{|\}\}"
 
 
 def strip_templates(text: Column) -> Column:
@@ -45,11 +44,22 @@ def strip_templates(text: Column) -> Column:
     return F.regexp_replace(text, TEMPLATE_FLAT, "$1")
 
 
-def strip_nested_templates(text: Column, depth: int = TEMPLATE_DEPTH) -> Column:
-    """Remove templates innermost first, then anything left with the flat rule."""
-    for _ in range(depth):
-        text = F.regexp_replace(text, TEMPLATE_INNERMOST, "")
-    return strip_templates(text)
+def template_depth(text: Column) -> Column:
+    """How deep templates are nested in a text: 0 without any."""
+    def step(state, edge):
+        now = F.when(edge == "{{", state["now"] + 1).otherwise(F.greatest(state["now"] - 1, F.lit(0)))
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TEMPLATE_EDGE), 0), start, step, lambda state: state["most"])
+
+
+def strip_nested_templates(text: Column) -> Column:
+    """Remove templates innermost first, once for each level of the text, then anything left with the flat rule."""
+    # The one-element array names the text, so that what computes it runs once.
+    stripped = F.transform(F.array(text), lambda t: F.aggregate(
+        F.array_repeat(F.lit(0), template_depth(t)), t, lambda rest, _: F.regexp_replace(rest, TEMPLATE_INNERMOST, "")))[0]
+    return strip_templates(stripped)
 
 
 def strip_non_prose(body: Column, media: bool = True) -> Column:
@@ -121,9 +131,15 @@ def link_targets(body: Column, language: str = "pt") -> Column:
 TABLE_OPEN_LINE = r"(?m)^[ \t]*\{\|[^\n]*$"
 TABLE_CLOSE = r"(?m)^[ \t]*\|\}"
 TABLE_ROW_LINE = r"(?m)^[ \t]*\|-[^\n]*$"
-TABLE_CELL_START = r"(?m)^[ \t]*[|!]"
+# A line of cells is cut at '||' or '!!'; what stands before a single '|' of a cell are its attributes.
+TABLE_CELLS_LINE = r"(?m)^[ \t]*[|!]([^\n]*)$"
 TABLE_CELL_SEPARATOR = r"\|\||!!"
-LIST_MARKER = r"(?m)^[*#:;]+"
+CELL_ATTRIBUTES = r"^(?:\s*[\w-]+\s*=\s*(?:\"[^\"|]*\"|'[^'|]*'|[^\s\"'|]+))+\s*\|"
+# A redirect that stood behind a comment or a line break keeps its '#', by which it is recognised.
+LIST_MARKER = r"(?m)^(?!\s*#(?i:redirect))[*#:;]+"
+# Character references that stand for themselves in prose.
+ENTITIES = {"&nbsp;": " ", "&#160;": " ", "&ndash;": "–", "&mdash;": "—", "&quot;": '"', "&#39;": "'", "&apos;": "'",
+            "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 EXTERNAL_LINK = r"\[(?:https?|ftp)://[^\s\]]*(?:\s+([^\]]*))?\]"
 HTML_TAG = r"</?[A-Za-z][^<>]*>"
 JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -131,20 +147,35 @@ MARKER = r"\{\[(.+?)\|(.+?)\]\}"
 
 
 def link_marker(piece: Column, language: str) -> Column:
-    """``{[form|IRI]} `` for one wrapped link, or the form alone when it is not a mention."""
-    content = F.regexp_extract(piece, LINK, 1)
-    parsed = parse_link(content, F.regexp_extract(piece, LINK, 2))
+    """``{[form|IRI]} `` for one wrapped link, or the form alone when it is not a mention.
+
+    Letters that directly follow a labelled link stay in the text behind its marker.
+    """
+    content, trail = F.regexp_extract(piece, LINK, 1), F.regexp_extract(piece, LINK, 2)
+    parsed = parse_link(content, trail)
+    rest = F.when(F.instr(content, "|") > 0, trail).otherwise("")
     return (F.when((parsed["form"] != "") & (parsed["target"] != ""),
                    F.concat(F.lit("{["), parsed["form"], F.lit("|"),
-                            title_to_iri(parsed["target"], language), F.lit("]} ")))
-            .otherwise(parsed["form"]))
+                            title_to_iri(parsed["target"], language), F.lit("]}"), rest, F.lit(" ")))
+            .otherwise(F.concat(parsed["form"], rest)))
 
 
 def prose(piece: Column) -> Column:
-    """Text between links: quote markup, external link syntax and HTML tags removed."""
+    """Text between links: quote markup, external link syntax and HTML tags removed, character references decoded."""
     piece = F.regexp_replace(piece, QUOTE_RUN, "")
     piece = F.regexp_replace(piece, EXTERNAL_LINK, "$1")
-    return F.regexp_replace(piece, HTML_TAG, " ")
+    piece = F.regexp_replace(piece, HTML_TAG, " ")
+    for reference, character in ENTITIES.items():
+        piece = F.replace(piece, F.lit(reference), F.lit(character))
+    return piece
+
+
+def table_cells(text: Column) -> Column:
+    """Lines of table cells as plain text: separators become blanks, cell attributes go."""
+    lines = F.split(F.regexp_replace(text, TABLE_CELLS_LINE, SENTINEL + "$1" + SENTINEL), SENTINEL)
+    plain = lambda cell: F.regexp_replace(cell, CELL_ATTRIBUTES, "")
+    return F.array_join(F.transform(lines, lambda line, i: F.when(
+        i % 2 == 1, F.array_join(F.transform(F.split(line, TABLE_CELL_SEPARATOR), plain), " ")).otherwise(line)), "")
 
 
 def render(body: Column, language: str = "pt") -> Column:
@@ -164,9 +195,9 @@ def render(body: Column, language: str = "pt") -> Column:
     text = strip_nested_templates(text)
     text = F.regexp_replace(text, MEDIA_LINK, "")
     text = F.regexp_replace(text, HEADING_LINE, "")
-    for pattern in (TABLE_OPEN_LINE, TABLE_CLOSE, TABLE_ROW_LINE, TABLE_CELL_START, LIST_MARKER):
+    for pattern in (TABLE_OPEN_LINE, TABLE_CLOSE, TABLE_ROW_LINE):
         text = F.regexp_replace(text, pattern, "")
-    text = F.regexp_replace(text, TABLE_CELL_SEPARATOR, " ")
+    text = F.regexp_replace(table_cells(text), LIST_MARKER, "")
     wrapped = F.regexp_replace(text, LINK, SENTINEL + "$0" + SENTINEL)
     pieces = F.split(wrapped, SENTINEL)
     rendered = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, link_marker(p, language))

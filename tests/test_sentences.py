@@ -23,6 +23,20 @@ def test_sentences(spark):
                                              "Depois ( voltou ) !", "Fim ?"]
 
 
+def test_numbers_initials_and_abbreviations_end_no_sentence(spark):
+    assert value(spark, sentences, "S. Paulo tem 3.5 km. O Dr. J. Silva viu 1.234,5 casas.") == [
+        "S . Paulo tem 3.5 km .", "O Dr . J . Silva viu 1.234,5 casas ."]
+
+
+def test_copies_count_once_and_shared_iris_apart(spark):
+    from nerforge.operators.sentences import class_balance, sentence_lengths
+    rows = [("i", 1, 1, "{ Ana_PERSON } foi ."), ("i", 1, 1, "{ Ana_PERSON } foi ."), ("i", 2, 1, "a { Ana_PERSON Lima_PERSON }"), ("j", 3, None, "")]
+    corpus = spark.createDataFrame(rows, "iri string, page_id long, sentence_no int, sentence string")
+    assert [tuple(r) for r in class_balance(corpus).collect()] == [("PERSON", 2, 3)]
+    assert {tuple(r) for r in sentence_lengths(corpus).collect()} == {
+        ("sentence", None, 3, 3), ("span", "PERSON", 1, 2), ("span", "PERSON", 2, 1)}
+
+
 def test_last_entity_sentence(spark):
     text = "Um {Ana_PERSON}. Dois. Três {Rio_PLACE} aqui. Quatro."
     got = value(spark, lambda c: last_entity_sentence(sentences(c)), text)

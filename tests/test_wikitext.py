@@ -42,3 +42,28 @@ def test_render_markers_and_cleanup(spark):
 
 def test_unlink(spark):
     assert one(spark, W.unlink, "a {[Nova York|" + P + "Nova_York]} b") == "a Nova York b"
+
+
+def test_links_inside_deep_templates_are_no_mentions(spark):
+    body = "a " + "{{x|" * 20 + "[[Fundo]]" + " [[Meio]] }}" * 20 + "[[Fora]] b"
+    assert [m.form for m in one(spark, W.mention_links, body)] == ["Fora"]
+    assert one(spark, W.render, "a " + "{{x " * 9 + "}}" * 9 + "b") == "a b"
+
+
+def test_captions_may_hold_single_brackets(spark):
+    body = "[[Ficheiro:a.jpg|thumb|ver [http://x.y z] e [[Legenda]]]] [[Categoria:C|[x]]] [[Dentro]]"
+    assert [m.form for m in one(spark, W.mention_links, body)] == ["Dentro"]
+
+
+def test_render_keeps_prose(spark):
+    assert one(spark, W.render, "As [[nebulosa|nebulosa]]s. Gol!! Viva&nbsp;a &amp; b || c") == \
+        "As {[nebulosa|" + P + "Nebulosa]}s . Gol!! Viva a & b || c"
+    table = '{| class="t"\n! align="center" | Nome !! style="x:y" | Ano\n|-\n| align=center | 5 || [[A|b]] || c\n|}\nfim'
+    assert one(spark, W.render, table) == "Nome Ano 5 {[b|" + P + "A]} c fim"
+
+
+def test_late_redirects_are_recognised(spark):
+    from nerforge.operators.articles import drop_empty, render_articles
+    bodies = ["<!-- x -->#REDIRECT [[Alvo]]", "\n#Redirect [[Alvo]]", "<!-- x -->", "# um\n# dois"]
+    articles = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "iri string, body string")
+    assert [(r.iri, r.text) for r in drop_empty(render_articles(articles)).collect()] == [("3", "um dois")]
