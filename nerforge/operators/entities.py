@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nerforge.session import checkpoint_dir
+from nerforge.session import stage
 
 # The classes a corpus is labelled with, by default.
 DEFAULT_CLASSES = ["Person", "Organisation", "Place"]
@@ -48,47 +48,61 @@ def build_dictionary(types: DataFrame, redirects: DataFrame, classes=DEFAULT_CLA
     return entity_dictionary(entities, typed_aliases(redirects, entities))
 
 
-def resolve_redirect_chains(redirects: DataFrame, max_hops: int = 32) -> DataFrame:
-    """Follow redirect chains to an IRI with no outgoing edge.
+def follow_single_targets(edges: DataFrame) -> DataFrame:
+    """(alias, target, hops, loop) for aliases with one target: where the chain of such aliases leads.
+
+    Every round joins the pointers to themselves, which doubles their reach, so a chain of n
+    edges takes log2(n) rounds. Pointers that no round can settle run into a cycle (loop).
+    """
+    single = edges.groupBy("alias").agg(F.min("target").alias("target"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+    inner = single.select(F.col("alias").alias("target"), F.lit(True).alias("loop"))
+    pointers = single.select("alias", "target", F.lit(1).alias("hops")).join(inner, "target", "left")
+    pointers = stage(pointers.select("alias", "target", "hops", F.coalesce("loop", F.lit(False)).alias("loop")), "redirects")
+    left, before = pointers.filter("loop").count(), None
+    while left and left != before:
+        onward = pointers.select(F.col("alias").alias("target"), F.col("target").alias("_to"), F.col("hops").alias("_more"), F.col("loop").alias("_loop"))
+        moved = pointers.filter("loop").join(onward, "target").select(
+            "alias", F.col("_to").alias("target"), (F.col("hops") + F.col("_more")).alias("hops"), F.col("_loop").alias("loop"))
+        pointers = stage(pointers.filter("NOT loop").unionByName(moved), "redirects")
+        left, before = pointers.filter("loop").count(), left
+    return pointers
+
+
+def resolve_redirect_chains(redirects: DataFrame) -> DataFrame:
+    """Follow redirect chains of any length to an IRI with no outgoing edge.
 
     One row per distinct alias: (alias, final, hops, cycle). When branches exist, final
     is the least reachable end IRI and hops the least edge count to it. An alias whose
     walk meets a cycle before any end gets final and hops null and cycle true.
 
-    The walk is a frontier expansion: each round joins the open paths to the edge list
-    once, so the work per round is one shuffle join of the open frontier, and paths are
-    deduplicated by (alias, node) so a cycle closes the path instead of growing it.
-    Paths still open after ``max_hops`` rounds count as cycles.
+    Aliases with one target, nearly all, are settled first. What is left are the few with
+    several targets, linked by what lies between them; their best end is improved until
+    nothing changes.
     """
-    checkpoint_dir(redirects.sparkSession)
-    edges = redirect_edges(redirects).distinct()
-    sources = edges.select("alias").distinct()
-    has_out = edges.select(F.col("alias").alias("node")).distinct().withColumn("_out", F.lit(True))
-
-    # frontier rows: (alias, node, hops) for nodes reached with hops edges
-    frontier = edges.select("alias", F.col("target").alias("node"), F.lit(1).alias("hops"))
-    visited = frontier.select("alias", "node").unionByName(
-        sources.select("alias", F.col("alias").alias("node")))
-    ends = None
-    for _ in range(max_hops):
-        marked = frontier.join(has_out, "node", "left")
-        reached_end = marked.filter(F.col("_out").isNull()).select("alias", "node", "hops")
-        ends = reached_end if ends is None else ends.unionByName(reached_end)
-        open_paths = marked.filter(F.col("_out").isNotNull()).select("alias", "node", "hops")
-        step = (open_paths.join(edges.withColumnRenamed("alias", "node"), "node")
-                .select("alias", F.col("target").alias("node"), (F.col("hops") + 1).alias("hops")))
-        # a node already visited from this alias closes a cycle: drop it from the frontier
-        step = step.join(visited, ["alias", "node"], "left_anti")
-        step = step.groupBy("alias", "node").agg(F.min("hops").alias("hops"))
-        frontier = step.checkpoint(eager=True)
-        if frontier.isEmpty():
+    edges = stage(redirect_edges(redirects).distinct(), "redirect-edges")
+    chains = follow_single_targets(edges)
+    forks = edges.join(chains, "alias", "left_anti")
+    between = chains.select(F.col("alias").alias("target"), F.col("target").alias("_to"), "hops", "loop")
+    reached = (forks.join(between, "target", "left").filter("loop IS NULL OR NOT loop")
+               .select("alias", F.coalesce("_to", "target").alias("target"), (F.coalesce("hops", F.lit(0)) + 1).alias("hops")))
+    names = forks.select(F.col("alias").alias("target")).distinct()
+    open_forks = stage(reached.join(names, "target", "left_semi"), "redirect-forks")
+    least = F.min(F.struct(F.col("target").alias("final"), "hops")).alias("best")
+    ends = stage(reached.join(names, "target", "left_anti").groupBy("alias").agg(least), "redirect-ends")
+    while not open_forks.isEmpty():
+        passed = open_forks.join(ends.withColumnRenamed("alias", "target"), "target").select(
+            "alias", F.struct(F.col("best.final").alias("final"), (F.col("best.hops") + F.col("hops")).alias("hops")).alias("best"))
+        better = stage(ends.unionByName(passed).groupBy("alias").agg(F.min("best").alias("best")), "redirect-ends")
+        changed = not better.exceptAll(ends).isEmpty()
+        ends = better
+        if not changed:
             break
-        visited = visited.unionByName(frontier.select("alias", "node")).distinct().checkpoint(eager=True)
-    best = (ends.groupBy("alias")
-            .agg(F.min_by(F.struct("node", "hops"), F.struct("node", "hops")).alias("b"))
-            .select("alias", F.col("b.node").alias("final"), F.col("b.hops").cast("int").alias("hops")))
-    return (sources.join(best, "alias", "left")
-            .select("alias", "final", "hops", F.col("final").isNull().alias("cycle")))
+    onward = ends.select(F.col("alias").alias("target"), "best").join(names, "target", "right")
+    settled = chains.join(onward.withColumn("_fork", F.lit(True)), "target", "left").select(
+        "alias", F.when(F.col("loop"), None).when(F.col("_fork"), F.struct(F.col("best.final").alias("final"), (F.col("best.hops") + F.col("hops")).alias("hops")))
+        .otherwise(F.struct(F.col("target").alias("final"), "hops")).alias("best"))
+    every = settled.unionByName(forks.select("alias").distinct().join(ends, "alias", "left"))
+    return every.select("alias", "best.final", F.col("best.hops").cast("int").alias("hops"), F.col("best.final").isNull().alias("cycle"))
 
 
 def closure_dictionary(types: DataFrame, redirects: DataFrame, classes=DEFAULT_CLASSES) -> DataFrame:

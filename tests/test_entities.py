@@ -48,6 +48,15 @@ def test_resolve_matches_brute_force(spark):
     assert got["x"][2] and got["u"][2]
 
 
+def test_long_chains_and_forks(spark):
+    edges = [(f"n{k:03}", f"n{k + 1:03}") for k in range(100)]
+    edges += [("f1", "n090"), ("f1", "f2"), ("f2", "a_end"), ("f2", "f1"), ("g", "f1"), ("h1", "h2"), ("h2", "h1"), ("h2", "h3"), ("h3", "h2")]
+    got = {r.alias: (r.final, r.hops, r.cycle) for r in resolve_redirect_chains(triples(spark, edges)).collect()}
+    assert got == brute_resolve(edges)
+    assert got["n000"] == ("n100", 100, False) and got["g"] == ("a_end", 3, False) and got["h1"][2]
+    assert resolve_redirect_chains(triples(spark, edges).limit(0)).count() == 0
+
+
 def test_dictionary_is_a_bag(spark):
     o = "http://dbpedia.org/ontology/"
     types = triples(spark, [("d", o + "Person"), ("d", o + "Person"), ("d", o + "Athlete"),
