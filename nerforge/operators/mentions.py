@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from nerforge.functions.tokens import typed_marker
 from nerforge.functions.wikitext import markers, mention_links, unlink
-from nerforge.operators.joins import salted_join
 
 
 def extract_mentions(articles: DataFrame, language: str = "pt", keep=()) -> DataFrame:
@@ -25,15 +24,12 @@ def rendered_mentions(rendered: DataFrame, keep=()) -> DataFrame:
     return rendered.select("iri", *keep, F.inline(markers(F.col("text"))))
 
 
-def type_mentions(mentions: DataFrame, dictionary: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def type_mentions(mentions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each mention joined to every dictionary row of its entity; untyped mentions drop out.
 
-    Popular entities are mentioned by most articles, so the join is salted on them.
+    Popular entities are mentioned by most articles; adaptive execution splits them.
     """
-    cols = mentions.columns
-    joined = salted_join(mentions, dictionary.select("entity", "entity_class"), "entity", "inner",
-                         hot_share=hot_share)
-    return joined.select(*cols, "entity_class")
+    return mentions.join(dictionary.select("entity", "entity_class"), "entity").select(*mentions.columns, "entity_class")
 
 
 def _precedence(c):

@@ -2,8 +2,8 @@
 
 A page is selected when it links to at least one dictionary entity and has a
 primary-topic row. The link dump is the largest input and a few targets hold a large
-share of it, so its joins go through ``salted_join`` and it is reduced to distinct
-(page, target) pairs before any shuffle join.
+share of it, so it is reduced to distinct (page, target) pairs before any join, and the
+joins stay plain ones, whose large partitions adaptive execution splits by size.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nerforge.operators.joins import salted_join
-
 PRIMARY_TOPIC_MARK = "isPrimaryTopicOf"
 
 
@@ -30,18 +28,16 @@ def link_pairs(links: DataFrame) -> DataFrame:
     return links.select(F.col("subject").alias("iri"), F.col("object").alias("target")).distinct()
 
 
-def linked_classes(links: DataFrame, dictionary: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def linked_classes(links: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct (iri, entity_class): the classes of the dictionary entities each page links to."""
     classes = dictionary.select(F.col("entity").alias("target"), "entity_class").distinct()
-    joined = salted_join(link_pairs(links), classes, "target", "inner", hot_share=hot_share)
-    return joined.select("iri", "entity_class").distinct()
+    return link_pairs(links).join(classes, "target").select("iri", "entity_class").distinct()
 
 
-def linking_pages(links: DataFrame, dictionary: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def linking_pages(links: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct pages that link to at least one dictionary entity."""
     entities = dictionary.select(F.col("entity").alias("target")).distinct()
-    return salted_join(link_pairs(links), entities, "target", "left_semi",
-                       hot_share=hot_share).select("iri").distinct()
+    return link_pairs(links).join(entities, "target", "left_semi").select("iri").distinct()
 
 
 def selected_pages(pages: DataFrame, topics: DataFrame) -> DataFrame:

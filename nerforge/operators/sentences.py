@@ -49,6 +49,11 @@ def select_sentences(articles: DataFrame, keep: str = "last") -> DataFrame:
     raise ValueError("keep must be 'last' or 'all'")
 
 
+def distinct_sentences(corpus: DataFrame) -> DataFrame:
+    """One row per (page_id, sentence_no): the copies of a page that is stored more than once go."""
+    return corpus.dropDuplicates(["page_id", "sentence_no"])
+
+
 def token_rows(corpus: DataFrame) -> DataFrame:
     """(iri, sentence_no, token_no, token, label): one training row per token, braces
     removed, label the upper-case class inside spans and ``O`` outside."""
@@ -59,10 +64,21 @@ def token_rows(corpus: DataFrame) -> DataFrame:
                            F.col("t.token").alias("token"), F.col("t.label").alias("label"))
 
 
+def sentence_lengths(corpus: DataFrame) -> DataFrame:
+    """(kind, label, tokens, n): how many sentences, and spans of each class, have how many tokens."""
+    text = F.regexp_replace("sentence", r"(^| )[{}](?= |$)", "")
+    spans = F.transform(F.regexp_extract_all("sentence", F.lit(r"\{ ([^{}]+) \}"), 1), lambda s: F.struct(
+        F.lit("span").alias("kind"), F.regexp_extract(s, r"_([A-Z]+)$", 1).alias("label"), F.size(F.split(s, " ")).alias("tokens")))
+    whole = F.struct(F.lit("sentence").alias("kind"), F.lit(None).cast("string").alias("label"), F.size(F.split(F.trim(text), " +")).alias("tokens"))
+    return (corpus.filter(F.col("sentence") != "").select(F.inline(F.concat(F.array(whole), spans)))
+            .groupBy("kind", "label", "tokens").agg(F.count(F.lit(1)).alias("n")))
+
+
 def class_balance(corpus: DataFrame) -> DataFrame:
-    """Per label: sentences holding it and entity tokens carrying it, before training."""
-    tokens = token_rows(corpus).filter(F.col("label") != "O")
-    sentence_key = F.struct("iri", "sentence_no", "sentence_id") if "sentence_id" in corpus.columns \
-        else F.struct("iri", "sentence_no")
+    """Per label: sentences holding it and entity tokens carrying it, before training.
+
+    Stored copies of a page count once; pages that share an IRI count each.
+    """
+    tokens = token_rows(distinct_sentences(corpus)).filter(F.col("label") != "O")
     return (tokens.groupBy("label")
-            .agg(F.count_distinct(sentence_key).alias("sentences"), F.count(F.lit(1)).alias("tokens")))
+            .agg(F.count_distinct("page_id", "sentence_no").alias("sentences"), F.count(F.lit(1)).alias("tokens")))

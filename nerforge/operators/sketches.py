@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nerforge.operators.joins import salted_join
 
+def forms_per_entity(mentions: DataFrame) -> DataFrame:
+    """(entity, forms): distinct forms per linked target.
 
-def approx_forms_per_entity(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(entity, forms): HyperLogLog++ estimate of distinct forms per linked target.
-
-    Small counts are held exactly by the sketch's sparse encoding.
+    Counted exactly: most targets have a few forms, which take far less room than a sketch
+    for each target would.
     """
-    return mentions.groupBy("entity").agg(F.approx_count_distinct("form", rsd).alias("forms"))
+    return mentions.select("entity", "form").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("forms"))
 
 
 def heavy_link_targets(links: DataFrame, share: float = 0.001) -> DataFrame:
@@ -31,14 +30,12 @@ def heavy_link_targets(links: DataFrame, share: float = 0.001) -> DataFrame:
 def approx_pages_per_class(links: DataFrame, dictionary: DataFrame, rsd: float = 0.004) -> DataFrame:
     """(entity_class, pages): estimated distinct linking pages per dictionary class.
 
-    The links meet the distinct (entity, class) pairs through a salted join and the pages
-    go straight into per-class HyperLogLog sketches, without materialising the distinct
-    (page, class) pairs.
+    The links meet the distinct (entity, class) pairs and the pages go straight into
+    per-class HyperLogLog sketches, without materialising the distinct (page, class) pairs.
     """
     classes = dictionary.select(F.col("entity").alias("target"), "entity_class").distinct()
     pairs = links.select(F.col("subject").alias("iri"), F.col("object").alias("target"))
-    joined = salted_join(pairs, classes, "target", "inner")
-    return joined.groupBy("entity_class").agg(F.approx_count_distinct("iri", rsd).alias("pages"))
+    return pairs.join(classes, "target").groupBy("entity_class").agg(F.approx_count_distinct("iri", rsd).alias("pages"))
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int = 7) -> DataFrame:

@@ -8,8 +8,8 @@
     annotated   = rendered  x  per-article replacement lists, unlinked, tagged
     corpus      = the last (or every) sentence with a tagged span
 
-Shuffles: the dictionary join, the salted link joins of the selection, the selection
-semi-join (which also partitions the articles by IRI), the salted typing join, the
+Shuffles: the dictionary join, the link joins of the selection, the selection
+semi-join (which also partitions the articles by IRI), the typing join, the
 per-article grouping and the annotation join. Sentence work is narrow.
 """
 
@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nerforge.operators.articles import drop_empty, drop_redirects, key_articles, render_articles
 from nerforge.operators.entities import DEFAULT_CLASSES, build_dictionary
@@ -27,6 +28,9 @@ from nerforge.operators.selection import (linking_pages, primary_topics, select_
                                           selected_pages)
 from nerforge.operators.sentences import select_sentences, tag_articles
 from nerforge.session import stage
+from nerforge.sources.pages import read_sequence_dump
+from nerforge.sources.sinks import write_corpus
+from nerforge.sources.triples import parse_triples, read_text_lines
 
 
 @dataclass
@@ -83,6 +87,24 @@ def build_corpus(pages: DataFrame, types: DataFrame, redirects: DataFrame,
                         keep, classes, staged).corpus
 
 
+#: Names of the four RDF dumps as they are published, by what they hold.
+DUMP_FILES = {"types": "instance_types_{}.ttl", "redirects": "redirects_transitive_{}.ttl", "links": "page_links_{}.ttl",
+              "topics": "wikipedia_links_{}.ttl"}
+
+
+def write_corpus_from_files(spark: SparkSession, language: str, articles: str, triples: str, out: str,
+                            filter_references: bool = True) -> str:
+    """Run the corpus job on dump files and write its text; returns the folder of the text.
+
+    ``articles`` is a folder of SequenceFiles ``part*`` of (title, wikitext) and ``triples`` one
+    of RDF dumps as text. The corpus has one line per article, under ``<language>-sentences``.
+    """
+    pages = read_sequence_dump(spark, f"{articles.rstrip('/')}/part*").select(F.lit(None).cast("long").alias("page_id"), "title", "body")
+    dump = {name: parse_triples(read_text_lines(spark, f"{triples.rstrip('/')}/{file.format(language)}"), keep_line=name == "topics")
+            for name, file in DUMP_FILES.items()}
+    return write_corpus(build_corpus(pages, **dump, language=language, filter_references=filter_references), out, language)
+
+
 def changed_page_ids(edits: DataFrame) -> DataFrame:
     """Distinct page_ids the edit feed touches (edits, creates and deletes)."""
     return edits.select("page_id").distinct()

@@ -19,17 +19,13 @@ DUMPS = ["type_lines", "redirect_lines", "link_lines", "topic_lines"]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has task slots.
+    """The rows dealt to as many tasks as the session setting ``nerforge.input.partitions`` says; as scanned without it.
 
-    Parsing dump lines and rendering wikitext cost far more CPU than moving the rows, so
-    a table stored as a few large row groups (one scan task each) is spread over every
-    slot first. A large input already splits into more scan tasks than slots, and is
-    left as it is: no shuffle is added at scale.
+    Parsing dump lines and rendering wikitext cost far more CPU than moving the rows. The
+    setting helps where a table is stored as a few large row groups, one scan task each.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    parts = df.sparkSession.conf.get("nerforge.input.partitions", None)
+    return df.repartition(int(parts)) if parts else df
 
 
 @dataclass

@@ -20,8 +20,9 @@ from nerforge.operators import sentences as sen
 from nerforge.operators import sketches, edits as edt
 from nerforge.plans.corpus import corpus_parts, selection
 from nerforge.plans.inputs import DUMPS, Inputs
-from nerforge.session import work_path
+from nerforge.session import stage, work_path
 from nerforge.sources import triples as trp
+from nerforge.sources.sinks import write_corpus
 
 LANGUAGE = "pt"
 
@@ -259,8 +260,10 @@ def entity_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_ner_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Main job: last tagged sentence per selected article, filter on."""
-    return _parts(spark, folder, True, "last").corpus
+    """Main job: last tagged sentence per selected article, filter on; also written as text."""
+    corpus = stage(_parts(spark, folder, True, "last").corpus, "corpus")
+    write_corpus(corpus, work_path(spark, "corpus-text"), LANGUAGE)
+    return corpus
 
 
 def build_ner_corpus_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,13 +278,17 @@ def build_ner_corpus_all_sentences(spark: SparkSession, folder: str) -> DataFram
 
 def export_token_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Token training rows of the corpus (every entity sentence), written as TSV files."""
-    rows = sen.token_rows(build_ner_corpus_all_sentences(spark, folder))
-    path = work_path(spark, "token-labels")
     from nerforge.sources.sinks import write_token_labels
-    write_token_labels(rows, path)
+    rows = stage(sen.token_rows(build_ner_corpus_all_sentences(spark, folder)), "token-rows")
+    write_token_labels(rows, work_path(spark, "token-labels"))
     return rows
 
 
+def corpus_sentence_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How many corpus sentences, and spans of each class, have how many tokens."""
+    return sen.sentence_lengths(build_ner_corpus_all_sentences(spark, folder))
+
+
 def corpus_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Entity sentences and entity tokens per class in the finished corpus."""
     return sen.class_balance(build_ner_corpus_all_sentences(spark, folder))
@@ -295,6 +302,21 @@ def alternative_names(spark: SparkSession, folder: str) -> DataFrame:
     return nam.alternative_names(_mentions(_inputs(spark, folder)))
 
 
+def name_sense_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each link text means each target, with the target's classes."""
+    inp = _inputs(spark, folder)
+    return nam.name_sense_shares(_mentions(inp), ent.build_dictionary(inp.types, inp.redirects))
+
+
+def name_changes_from_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that more or fewer pages mention after the edit feed than before it."""
+    inp = _inputs(spark, folder)
+    pages, changed = inp.pages(), inp.edits().select("page_id").distinct()
+    mentions = lambda rows: men.extract_mentions(art.key_articles(art.drop_redirects(rows), LANGUAGE, keep=("page_id",)), LANGUAGE, keep=("page_id",))
+    touched = pages.join(changed, "page_id", "left_semi")
+    return nam.name_changes(mentions(pages), mentions(touched), mentions(edt.merge_page_edits(touched, inp.edits())))
+
+
 def gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     """Each alternative name with every entity and class it can denote, filter off."""
     inp = _inputs(spark, folder)
@@ -405,8 +427,8 @@ def redirect_prefix_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_forms_per_entity(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct link texts per linked target."""
-    return sketches.approx_forms_per_entity(_mentions(_inputs(spark, folder)))
+    """Distinct link texts per linked target."""
+    return sketches.forms_per_entity(_mentions(_inputs(spark, folder)))
 
 
 def approx_top_link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,6 +462,12 @@ def late_edit_report(spark: SparkSession, folder: str) -> DataFrame:
     return edt.late_edits(_inputs(spark, folder).edits(), 86400)
 
 
+def edit_base_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that were not made on the version of their page just before them."""
+    inp = _inputs(spark, folder)
+    return edt.edit_base_audit(inp.pages(), inp.edits(), spark.read.parquet(inp.path("edit_parents")))
+
+
 # ---------------------------------------------------------------- edit feed as a stream
 
 
@@ -470,12 +498,24 @@ def stream_latest_page_state(spark: SparkSession, folder: str) -> DataFrame:
     return run_latest_page_state(spark, inp.pages(), inp.path("page_edits"), out, ckpt)
 
 
+def compact_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The live page table after the streamed feed, its versions folded into a snapshot."""
+    from nerforge.streaming.edits import compact_page_state as compact
+    from nerforge.streaming.edits import live_page_state, run_latest_page_state
+    inp = _inputs(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream-page-state")
+    run_latest_page_state(spark, inp.pages(), inp.path("page_edits"), out, ckpt)
+    compact(spark, inp.pages(), out)
+    return live_page_state(spark, inp.pages(), out)
+
+
 def stream_edit_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Typed mentions of each new revision as the feed streams in."""
     from nerforge.streaming.edits import run_edit_mentions
     inp = _inputs(spark, folder)
     out, ckpt = _stream_paths(spark, "stream-edit-mentions")
-    dictionary = ent.build_dictionary(inp.types, inp.redirects)
+    # Written once, so that no micro-batch reads the dumps again.
+    dictionary = stage(ent.build_dictionary(inp.types, inp.redirects), "entity-dictionary")
     return run_edit_mentions(spark, dictionary, inp.path("page_edits"), out, ckpt, inp.language)
 
 
@@ -500,34 +540,32 @@ def incremental_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Token rows of every entity sentence of the corpus, written once for reuse."""
-    rows = sen.token_rows(build_ner_corpus_all_sentences(spark, folder))
-    path = work_path(spark, "token-rows")
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+    """Token rows of every entity sentence of the corpus, stored copies of a page once."""
+    return stage(sen.token_rows(sen.distinct_sentences(build_ner_corpus_all_sentences(spark, folder))), "token-rows")
 
 
-def _fit(spark: SparkSession, folder: str):
-    from nerforge.operators.tagger import held_out, train_tagger
-    rows = _training_rows(spark, folder)
-    model = train_tagger(rows.filter(~held_out(rows)))
-    return rows, model
+def _tagger(rows: DataFrame, model_path: str | None):
+    """The saved tagger of a path, or one trained on the rows outside the held-out share."""
+    from nerforge.operators.tagger import PipelineModel, held_out, train_tagger
+    return PipelineModel.load(model_path) if model_path else train_tagger(rows.filter(~held_out(rows)))
 
 
 def train_ner_tagger(spark: SparkSession, folder: str) -> DataFrame:
     """Train the tagger on the corpus token rows outside the held-out share; the model is
     saved under the shared folder. Returns (label, train_tokens, model_path)."""
     from nerforge.operators.tagger import held_out
-    rows, model = _fit(spark, folder)
+    rows = _training_rows(spark, folder)
     path = work_path(spark, "ner-tagger")
-    model.write().save(path)
+    _tagger(rows, None).write().save(path)
     return (rows.filter(~held_out(rows)).groupBy("label").agg(F.count(F.lit(1)).alias("train_tokens"))
             .withColumn("model_path", F.lit(path)))
 
 
-def tag_sentences_with_model(spark: SparkSession, folder: str) -> DataFrame:
+def tag_sentences_with_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tokens of sentences of articles outside the corpus with the tagger's label.
 
+    ``model_path`` names a saved tagger; without it one is trained first.
+
     Outside the corpus are the non-redirect articles the link-graph selection leaves
     out; they are rendered, their link markers reduced to text, split into sentences
     and tagged: (iri, page_id, sentence_no, token_no, token, predicted).
@@ -535,9 +573,9 @@ def tag_sentences_with_model(spark: SparkSession, folder: str) -> DataFrame:
     from nerforge.functions.tokens import sentences
     from nerforge.functions.wikitext import unlink
     from nerforge.operators.tagger import apply_tagger
-    _, model = _fit(spark, folder)
+    model = _tagger(None if model_path else _training_rows(spark, folder), model_path)
     inp = _inputs(spark, folder)
-    articles = _articles(inp)
+    articles = _articles(inp).dropDuplicates(["page_id"])
     outside = articles.join(selection(inp.types, inp.redirects, inp.links, inp.topics), "iri", "left_anti")
     text = art.render_articles(outside, inp.language)
     split = text.select("iri", "page_id", F.posexplode(sentences(unlink(F.col("text")))).alias("pos", "s"))
@@ -548,10 +586,14 @@ def tag_sentences_with_model(spark: SparkSession, folder: str) -> DataFrame:
     return apply_tagger(model, tokens)
 
 
-def evaluate_ner_tagger(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-class token precision, recall and F1 of the tagger on held-out corpus sentences."""
+def evaluate_ner_tagger(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Per-class token precision, recall and F1 of the tagger on held-out corpus sentences.
+
+    ``model_path`` names a saved tagger; without it one is trained first.
+    """
     from nerforge.operators.tagger import apply_tagger, confusion, evaluate_confusion, held_out
-    rows, model = _fit(spark, folder)
+    rows = _training_rows(spark, folder)
+    model = _tagger(rows, model_path)
     test = rows.filter(held_out(rows))
     predicted = apply_tagger(model, test.drop("label"))
     path = work_path(spark, "tagger-confusion")

@@ -13,7 +13,7 @@ TRIPLE_COLUMNS = ["line_no", "subject", "predicate", "object"]
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A dump stored as a (line_no, line) table."""
-    return spark.read.parquet(path).select("line_no", "line")
+    return spark.read.schema("line_no long, line string").parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -164,6 +164,40 @@ def run_latest_page_state(spark: SparkSession, pages: DataFrame, source: str, ou
     return page_state(pages, spark.read.parquet(out))
 
 
+def _complete(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Numbers n of the finished tables ``<folder>/<key>=<n>``, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{key}=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
+
+
+def _folded(spark: SparkSession, pages: DataFrame, out: str) -> tuple[DataFrame, list[int]]:
+    """The newest snapshot (the dump before the first one) with the later batches, and their numbers."""
+    snapshots = _complete(spark, f"{out.rstrip('/')}-snapshots", "upto")
+    batches = [n for n in _complete(spark, out, "batch_id") if not snapshots or n > snapshots[-1]]
+    base = (spark.read.parquet(f"{out.rstrip('/')}-snapshots/upto={snapshots[-1]}") if snapshots
+            else pages.select(*PAGE_COLUMNS, F.lit("dump").alias("op")))
+    if batches:
+        base = base.unionByName(spark.read.parquet(*[f"{out.rstrip('/')}/batch_id={n}" for n in batches]).select(*PAGE_COLUMNS, "op"))
+    return latest_versions(base), batches
+
+
+def live_page_state(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:
+    """The page table that the stream at ``out`` keeps current: the newest snapshot and what came after it."""
+    return _folded(spark, pages, out)[0].filter(F.col("op") != "delete").select(*PAGE_COLUMNS)
+
+
+def compact_page_state(spark: SparkSession, pages: DataFrame, out: str) -> None:
+    """Fold all finished batches into a new snapshot beside ``out``; the live table stays the same.
+
+    A snapshot is named by its last batch and counts once it is complete, so a run that was
+    stopped is simply repeated. Deletes stay in it and outrank older changes that arrive later.
+    """
+    latest, batches = _folded(spark, pages, out)
+    if batches:
+        latest.write.mode("overwrite").parquet(f"{out.rstrip('/')}-snapshots/upto={batches[-1]}")
+
+
 # ---------------------------------------------------------------- mentions of new revisions
 
 
