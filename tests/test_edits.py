@@ -98,3 +98,14 @@ def test_hourly_rollup_takes_latest_update(spark):
         "window_start timestamp, op string, page_id bigint, edit_ids array<bigint>, batch_id int")
     row = hourly_counts(sets).first()
     assert (row.changes, row.pages) == (3, 2)
+
+
+def test_mentions_of_streamed_edits(spark, scratch_dir):
+    from nerforge.streaming.edits import run_edit_mentions
+    rows = [(1, 1, "A", 0, 11, ts(2), ts(2), "edit", "[[Ana]] {{x|[[Rio]]}} [[Sem tipo]]", "u"), (1, 1, "A", 0, 11, ts(2), ts(3), "edit", "[[Ana]]", "u"),
+            (2, 2, "B", 0, 12, ts(2), ts(2), "edit", "#REDIRECT [[Ana]]", "u"), (3, 2, "B", 0, 13, ts(3), ts(3), "delete", None, "u")]
+    spark.createDataFrame(rows, EDIT_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    base = "http://pt.dbpedia.org/resource/"
+    dictionary = spark.createDataFrame([(base + "Ana", "Person"), (base + "Rio", "Place")], "entity string, entity_class string")
+    got = run_edit_mentions(spark, dictionary, f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    assert [tuple(r) for r in got.collect()] == [(1, 1, "Ana", base + "Ana", "Person")]

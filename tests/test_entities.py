@@ -68,3 +68,13 @@ def test_dictionary_is_a_bag(spark):
     closure = sorted(tuple(r) for r in closure_dictionary(types, triples(spark, EDGES)).collect())
     assert ("a", "Person") in closure and ("b", "Person") in closure and ("c", "Person") in closure
     assert ("p", "Place") in closure and not any(e in ("x", "y", "u") for e, _ in closure)
+
+
+def test_classes_and_aliases_per_entity(spark):
+    from nerforge.operators.entities import aliases_per_entity, multi_class_entities
+    o = "http://dbpedia.org/ontology/"
+    types = triples(spark, [("d", o + "Person"), ("d", o + "Place"), ("e", o + "Place"), ("e", o + "Place"), ("f", o + "Work")])
+    redirects = triples(spark, [("x", "d"), ("w", "d"), ("w", "d"), ("v", "f"), ("u", "x")])
+    multi = multi_class_entities(build_dictionary(types, redirects), redirects)
+    assert sorted(tuple(r) for r in multi.collect()) == [("d", ["Person", "Place"], False), ("w", ["Person", "Place"], True), ("x", ["Person", "Place"], True)]
+    assert [tuple(r) for r in aliases_per_entity(types, redirects).collect()] == [("d", 2, ["w", "x"])]
