@@ -5,7 +5,9 @@ Targets: sources share the token budget by weight, but none is repeated more tha
 Quotas: the budget is cut in blocks of equally many tokens and the blocks are allotted one
 by one to the source with the highest quotient target / (2 k + 1), k being the blocks it
 has (the Sainte-Laguë method). Selection: a source's documents are laid out in a seeded
-order, repeated as often as needed, and its quota takes that many blocks of it.
+order, repeated as often as needed, and its quota takes that many blocks of it. The order
+has short documents around the place where the last repeat ends, so the quota is met
+closely although documents stay whole.
 """
 
 from __future__ import annotations
@@ -93,21 +95,26 @@ def mix_sources(rows: DataFrame, weights: DataFrame, size: str = "size", source:
     rows = rows.drop(*[c for c in new if c != size])
     named = (rows.withColumn("_stratum", group_key(source)).withColumn("_size", F.coalesce(F.col(size), F.lit(0)).cast("long"))
              .withColumn("_order", F.xxhash64(F.lit(seed), F.col(key)))
-             .withColumn("_tie", row_hash(rows, seed))
-             .withColumn("_bucket", bucket_of("_order", bucket_count(rows.sparkSession))))
+             .withColumn("_tie", row_hash(rows, seed)))
     sizes = named.groupBy("_stratum").agg(F.sum("_size").alias("source_size"))
     weighed = weights.select(group_key(source).alias("_stratum"), "weight").groupBy("_stratum").agg(F.max("weight").alias("weight"))
     sizes = sizes.join(weighed, "_stratum", "left").withColumn("weight", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)))
     quotas = block_quotas(source_targets(sizes, most_repeats), block_tokens).select("_stratum", "source_size", "target", "blocks")
-    laid = running_total(named, ["_stratum"], "_bucket", ["_order", "_tie"], F.col("_size"), "_offset").join(quotas, "_stratum")
+    # The share of documents that the last repeat takes comes first, long ones leading; the rest follows, short ones leading.
+    share = F.when(F.col("source_size") > 0, F.expr(f"(blocks * {block_tokens}) % source_size / source_size")).otherwise(0.0)
+    length = F.floor(F.log2(F.col("_size") + 1)).cast("int")
+    buckets = max(4, bucket_count(rows.sparkSession) // 8)
+    place = F.when(bucket_of("_order", 1 << 20) < share * (1 << 20), 63 - length).otherwise(64 + length)
+    named = named.join(quotas, "_stratum").withColumn("_bucket", place * buckets + bucket_of("_order", buckets))
+    laid = running_total(named, ["_stratum"], "_bucket", ["_order", "_tie"], F.col("_size"), "_offset")
     middle = F.expr("2 * _offset + _size")
     reach = F.expr(f"2 * blocks * {block_tokens}")
     times = F.when((reach > middle) & (F.col("source_size") > 0),
                    F.least(F.expr(f"(2 * blocks * {block_tokens} - _middle + 2 * source_size - 1) div (2 * source_size)"),
                            F.lit(most_repeats))).otherwise(0)
     block = lambda turn: F.floor((F.col("_middle") + 2 * turn * F.col("source_size")) / (2 * block_tokens))
-    filled = F.when(F.col("repeats") > 0, F.transform(F.sequence(F.lit(0), F.col("repeats") - 1), lambda turn: F.floor(
-        block(turn) * shards / F.col("blocks")).cast("int"))).otherwise(F.array().cast("array<int>"))
+    filled = F.when(F.col("repeats") > 0, F.transform(F.sequence(F.lit(0), F.col("repeats") - 1), lambda turn: F.pmod(
+        block(turn), F.lit(shards)).cast("int"))).otherwise(F.array().cast("array<int>"))
     return (laid.withColumn("_middle", middle).withColumn("repeats", times.cast("int"))
             .withColumn("taken", F.col("repeats") * F.col("_size")).withColumn("mix_shards", filled)
             .select(*[F.col(f"`{c}`") for c in rows.columns], *new))
