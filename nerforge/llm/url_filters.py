@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nerforge.llm.components import connected_components
+from nerforge.session import stage
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -80,12 +81,12 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame, url: str = "
     grouped = known.join(smaller, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = lambda rows, c: rows.withColumn("host", url_host(F.col(c))).withColumn("path", url_path(F.col(c)))
     members = parts(grouped, "node")
-    told = (members.join(match_rules(members, rules), ["host", "path"]).groupBy("component")
-            .agg(F.max(F.col("verdict") == "block").alias("_blocked"), F.max(F.col("verdict") == "allow").alias("_allowed")))
-    spread = (grouped.join(told, "component").select(F.col("node").alias(url), "_blocked", "_allowed"))
     judged = parts(urls, url)
-    return (judged.join(match_rules(judged, rules), ["host", "path"], "left")
-            .join(spread, url, "left")
-            .join(grouped.select(F.col("node").alias(url), "component"), url, "left")
+    # Aggregates are written before they are joined, so that joins can split frequent addresses and large components.
+    fitting = stage(match_rules(members.select("host", "path").unionByName(judged.select("host", "path")), rules), "url-rules")
+    told = stage(members.join(fitting, ["host", "path"]).groupBy("component").agg(
+        F.max(F.col("verdict") == "block").alias("_blocked"), F.max(F.col("verdict") == "allow").alias("_allowed")), "url-verdicts")
+    aliases = grouped.join(told, "component", "left").withColumnRenamed("node", url)
+    return (judged.join(fitting, ["host", "path"], "left").join(aliases, url, "left")
             .withColumn("verdict", F.coalesce("verdict", F.when(F.col("_blocked") & ~F.col("_allowed"), "block").otherwise("allow")))
             .select(*[F.col(f"`{c}`") for c in urls.columns], *new))
