@@ -179,7 +179,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     placed = (signed.drop("signature").join(component, "node", "left")
               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))))
-    named = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
+    # Written first, so that the join below can split a component that holds many documents.
+    named = stage(placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id")), "components")
     return (placed.join(named, "component", "left")
             .select(F.col("key").alias(key), "n_shingles",
                     F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
