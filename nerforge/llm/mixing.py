@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nerforge.llm.ordering import bucket_count, bucket_of, group_key, row_hash, running_total
+from nerforge.llm.ordering import bucket_count, bucket_of, group_key, lookup_side, row_hash, running_total
 
 #: Words separated by ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -105,7 +105,7 @@ def mix_sources(rows: DataFrame, weights: DataFrame, size: str = "size", source:
     length = F.floor(F.log2(F.col("_size") + 1)).cast("int")
     buckets = max(4, bucket_count(rows.sparkSession) // 8)
     place = F.when(bucket_of("_order", 1 << 20) < share * (1 << 20), 63 - length).otherwise(64 + length)
-    named = named.join(quotas, "_stratum").withColumn("_bucket", place * buckets + bucket_of("_order", buckets))
+    named = named.join(lookup_side(quotas, "source-quotas"), "_stratum").withColumn("_bucket", place * buckets + bucket_of("_order", buckets))
     laid = running_total(named, ["_stratum"], "_bucket", ["_order", "_tie"], F.col("_size"), "_offset")
     middle = F.expr("2 * _offset + _size")
     reach = F.expr(f"2 * blocks * {block_tokens}")

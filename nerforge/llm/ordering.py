@@ -31,6 +31,12 @@ def bucket_of(hash_column: str, buckets: int) -> Column:
     return F.shiftright(high * F.lit(buckets), 32)
 
 
+def lookup_side(table: DataFrame, name: str, most_rows: int = 200_000) -> DataFrame:
+    """A table to join to wide rows: written once, and broadcast if it has at most ``most_rows`` rows."""
+    table = stage(table, name)
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def running_total(rows: DataFrame, group: list[str], bucket: str, order: list[str], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over earlier rows of the group, and ``name``_all: over the whole group.
@@ -45,7 +51,7 @@ def running_total(rows: DataFrame, group: list[str], bucket: str, order: list[st
                                   F.lit(0)).alias("_before"),
                        F.sum("_sum").over(whole).alias(f"{name}_all"))
     inside = Window.partitionBy(*group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.join(sums, [*group, bucket])
+    return (rows.join(lookup_side(sums, "bucket-sums"), [*group, bucket])
             .withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("_before"))
 
