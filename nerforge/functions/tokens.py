@@ -21,8 +21,9 @@ TOKEN = rf"{WORD}|\S"
 TAGGED_TOKEN = rf"(?:{WORD}|\S)(?:_[A-Z]+)?"
 # A sentence ends after '.', '!' or '?' and any closing tokens that follow it.
 # A full stop after a single capital letter or an abbreviation does not end it.
-NO_END = r"(?<![ ]\p{Lu}(?:_[A-Z]{1,20})?)(?<!(?i:[ ](?:" + "|".join(ABBREVIATIONS) + r")(?:_[A-Z]{1,20})?))"
-SENTENCE_END = rf"(?:{NO_END} (\.(?: [.!?)\]\"])*)| ([!?](?: [.!?)\]\"])*)) "
+# Looked up only in front of a full stop, since looking back is slow.
+NO_END = r"(?<! \p{Lu}(?:_[A-Z]{1,20})? )(?<!(?i: (?:" + "|".join(ABBREVIATIONS) + r")(?:_[A-Z]{1,20})? ))"
+SENTENCE_END = rf" (?:(?=\.){NO_END}(\.(?: [.!?)\]\"])*)|([!?](?: [.!?)\]\"])*)) "
 # A sentence holds an entity span when a '{' token is directly followed by a token with '_'.
 ENTITY_SPAN = r"(^| )\{ \S*_"
 TYPED_MARKER = r"(?s)<\[(.*?)\]>"
