@@ -7,6 +7,11 @@ neighbours agree to a greater depth, so dense regions are cut finer without any
 Equal texts are one node from the start, and a group of any size gives one pair per node
 and order, never all pairs. Candidates are confirmed on the full shingle sets, the best of
 each document first; the others only if they would still join two components.
+
+Copies of one text that were edited separately are often like that text but not like each
+other. Where more documents share a prefix than are neighbours, all of them are therefore
+also compared with the run's most central text, and again with the next one of those still
+apart, until that links nothing more.
 """
 
 from __future__ import annotations
@@ -27,6 +32,9 @@ HASHES, ORDERS, DEPTH, STEP = 128, 24, 8, 5
 #: Places up to which documents count as neighbours in an order.
 REACH = 3
 
+#: Signature values at the start of an order that candidates have in common.
+LEAST_DEPTH = 4
+
 
 def text_node(text: str) -> Column:
     """The node of a text: a 128-bit hash, equal for equal texts; null for null."""
@@ -66,7 +74,7 @@ def signatures(nodes: DataFrame, shingle_words: int, seed: int = 3) -> DataFrame
     return nodes.mapInArrow(sign, f"{schema}, n_shingles long, signature binary")
 
 
-def forest_neighbours(signed: DataFrame, least_depth: int = 4) -> DataFrame:
+def forest_neighbours(signed: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
     """Candidate pairs (a, b, depth): neighbours in any order that share a prefix of least_depth values or more.
 
     The orders are dealt out by ranges of (order, prefix, node), so documents with equal
@@ -147,6 +155,43 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     return sides.select("a", "b", "text", "other").mapInArrow(compare, "a binary, b binary")
 
 
+def crowded_runs(nodes: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
+    """Rows (run, node) for texts with equal prefixes in an order, where these are too many to be all neighbours."""
+    runs = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.xxhash64(
+        t, F.substring(F.col("signature"), t * 4 * STEP + 1, F.lit(4 * least_depth))))).alias("run"))
+    # Written first, like the aggregates below, so that the join can split a run that holds many texts.
+    crowded = stage(runs.groupBy("run").count().filter(F.col("count") > REACH + 1).select("run"), "crowded")
+    return runs.join(crowded, "run", "left_semi").select("run", "node")
+
+
+def link_to_centres(runs: DataFrame, component: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The components (node, component) after comparing the texts of each run with its central ones.
+
+    The central text of a run is the one that shares most prefixes with other texts, over all
+    orders. It is compared with every text of the run in another component. The next one is
+    chosen among the texts that no earlier one is linked to. This ends when a round links nothing.
+    """
+    runs, centres = stage(runs, "runs"), None
+    while True:
+        placed = stage(runs.join(component, "node", "left").select("run", "node", F.coalesce("component", "node").alias("within")), "placed")
+        left = placed
+        if centres is not None:
+            reached = centres.join(placed.withColumnRenamed("node", "centre"), ["run", "centre"]).select("run", "within")
+            left = placed.join(reached, ["run", "within"], "left_anti")
+        sizes = stage(left.groupBy("run").agg(F.count(F.lit(1)).alias("size")), "run-sizes")
+        shared = stage(left.join(sizes, "run").groupBy("node").agg(F.sum("size").alias("shared")), "shared-prefixes")
+        chosen = stage(left.join(shared, "node").groupBy("run").agg(F.max(F.struct("shared", "node", "within")).alias("c"))
+                       .select("run", F.col("c.node").alias("centre"), F.col("c.within").alias("centre_in")), "centres")
+        pairs = (placed.join(chosen, "run").filter("within <> centre_in")
+                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+        links = stage(confirm(pairs, texts, shingle_words, percent), "links")
+        if links.isEmpty():
+            return component
+        component = connected_components(links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b"))), "a", "b")
+        chosen = chosen.select("run", "centre")
+        centres = chosen if centres is None else centres.unionByName(chosen)
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Rows (key, n_shingles, component_id, kept), one for every row of ``documents``.
@@ -170,11 +215,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ends = pairs.select("a", "b", F.struct("depth", "a", "b").alias("pair"), F.explode(F.array("a", "b")).alias("node"))
     best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
     links = stage(confirm(best, texts, shingle_words, percent), "links")
-    component = connected_components(links, "a", "b")
+    close = likely_among(nodes, involved)
+    component = link_to_centres(crowded_runs(close), connected_components(links, "a", "b"), texts, shingle_words, percent)
     of = lambda side: component.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
     apart = (pairs.join(best, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
              .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")))
-    links = links.unionByName(confirm(apart, texts, shingle_words, percent))
+    links = confirm(apart, texts, shingle_words, percent).unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b")))
     component = connected_components(links, "a", "b")
 
     placed = (signed.drop("signature").join(component, "node", "left")

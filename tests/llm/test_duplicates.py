@@ -61,6 +61,22 @@ def test_near_duplicates_match_all_pairs(spark):
             i: (len(s), least[i], least[i] == i) for i, s in enumerate(sets)}
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(100)]
+    texts = [base]
+    for k in range(2000):
+        copy = list(base)
+        for place in rng.sample(range(100), 2):
+            copy[place] = f"new{k}-{place}"
+        texts.append(copy)
+    original = shingles(" ".join(base), 5)
+    near = [k for k, t in enumerate(texts) if 100 * len(original & (own := shingles(" ".join(t), 5))) >= 80 * len(original | own)]
+    got = near_duplicates(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], SCHEMA))
+    component = {r["doc_id"]: r["component_id"] for r in got.collect()}
+    assert len(near) > 1900 and {component[k] for k in near} == {0}
+
+
 def test_near_duplicates_with_odd_keys(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, None), (None, "only here and without key")]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
