@@ -14,6 +14,7 @@ from nerforge.llm.decontamination import benchmark_overlap
 from nerforge.llm.languages import UNKNOWN, identify_languages, learn_languages
 from nerforge.llm.mixing import cycling_weights, mix_sources, word_count
 from nerforge.llm.near_duplicates import near_duplicates
+from nerforge.llm.ordering import row_hash
 from nerforge.llm.sharding import interleave_shards
 from nerforge.session import stage
 
@@ -43,10 +44,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Keep one document of each group of near duplicates: 80% of the five-word runs in common.
 
     The document with the smallest doc_id stays. Documents without words are no duplicates
-    of each other. Of rows that repeat a doc_id one stays; rows without doc_id go.
+    of each other. Rows are told apart by all their columns, so different texts stay if they
+    share a doc_id or have none. Of fully equal rows one stays.
     """
-    kept = near_duplicates(docs.select("doc_id", "text")).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = packed(docs, "doc_id", "text", row_hash(docs, 1).alias("one"), row_hash(docs, 2).alias("two"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "one", "two")
+    kept = near_duplicates(rows.select(order.alias("row"), "text"), key="row").filter("kept").select("row.one", "row.two")
+    return rows.select("document", "one", "two").join(kept, ["one", "two"], "left_semi").dropDuplicates(["one", "two"]).select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

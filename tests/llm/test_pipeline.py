@@ -47,6 +47,13 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, folder):
     assert docs.filter("doc_id < 200 AND (score <> 0.5 OR size <> 's' OR target <> 7)").count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark, folder):
+    rows = [(None, "one text without id"), (None, "another text without id"), (7, "first text of seven"), (7, "second text of seven"),
+            (8, "a text twice"), (8, "a text twice"), (None, "a text twice")]
+    kept = pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[:5]))
+
+
 def test_stages_accept_an_empty_table(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, function in pipeline.STAGES:
