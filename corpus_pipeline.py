@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nerforge.llm.decontamination import benchmark_overlap
 from nerforge.llm.languages import UNKNOWN, identify_languages, learn_languages
 from nerforge.llm.mixing import cycling_weights, mix_sources, word_count
-from nerforge.llm.near_duplicates import near_duplicates
+from nerforge.llm.near_duplicates import near_duplicates, text_node
 from nerforge.llm.ordering import row_hash
 from nerforge.llm.sharding import interleave_shards
 from nerforge.session import stage
@@ -56,10 +56,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold at least half of the words of a benchmark item.
 
-    Null and empty texts, null ids and repeated rows are kept if their text is clean.
+    Null and empty texts, null ids and repeated rows are kept if their text is clean. Only
+    the text decides, whatever the doc_id.
     """
-    found = benchmark_overlap(docs.select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = packed(docs, "text", text_node("text").alias("node"))
+    found = benchmark_overlap(rows.select("node", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"), key="node")
+    return rows.select("document", "node").join(found.select("node"), "node", "left_anti").select("document.*")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_different_texts_stay_whatever_their_ids(spark, folder):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[:5]))
 
 
+def test_benchmark_text_goes_whatever_its_id(spark, folder):
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").filter("item_id = 1").first()["text"]
+    rows = [(None, item), (7, item), (7, "clean text of seven"), (None, "clean text without id"), (None, None)]
+    kept = pipeline.without_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[2:]))
+
+
 def test_stages_accept_an_empty_table(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, function in pipeline.STAGES:
