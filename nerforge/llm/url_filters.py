@@ -17,7 +17,8 @@ from nerforge.session import stage
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"'][^\"'>]*?url\s*=\s*([^\"'\s>]+)"
+_REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"'][^\"'>]*?url\s*=\s*[\"']?([^\"'\s>]+)"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -36,12 +37,33 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("//"), url_host(url), F.regexp_replace(F.regexp_replace(bare, r"(?s)^.*?://[^/?#]*", ""), r"/?[?&]?$", ""))
 
 
+def resolve_url(base: Column, target: Column) -> Column:
+    """The absolute address of a link target on the page ``base``; null for other schemes such as mailto."""
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    site, own = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), url_path(base)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own, r"(?s)^/(.*/)?", 1))
+    steps = F.split(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path)), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.array_append(done, step))))
+    ends = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+            .when(path == "", F.concat(site, own, rest))
+            .otherwise(F.concat(site, F.array_join(walked, "/"), ends, rest)))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Edges (url, alias) from canonical links, refresh redirects and the plain form of each URL."""
-    found = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
-    absolute = F.filter(F.coalesce(found, F.array().cast("array<string>")), lambda u: u.contains("://"))
-    linked = pages.filter(F.col(url).contains("://")).select(F.col(url).alias("url"), F.explode(
-        F.array_append(absolute, F.lit(None).cast("string"))).alias("alias"))
+    """Edges (url, alias) from all canonical links and refresh redirects and the plain form of each URL.
+
+    Relative targets are resolved against the page's base address or else its URL.
+    """
+    found = F.concat(F.regexp_extract_all(html, F.lit(_CANONICAL), F.lit(1)), F.regexp_extract_all(html, F.lit(_REFRESH), F.lit(1)))
+    named = F.regexp_extract(html, _BASE, 1)
+    base = F.coalesce(F.when(named != "", resolve_url(F.col(url), named)), F.col(url))
+    absolute = F.filter(F.transform(F.coalesce(found, F.array().cast("array<string>")), lambda u: resolve_url(base, u)), lambda u: u.isNotNull())
+    linked = (pages.filter(F.col(url).contains("://")).select(F.col(url).alias("_page"), absolute.alias("_found"))
+              .select(F.col("_page").alias("url"), F.explode(F.array_append("_found", F.lit(None).cast("string"))).alias("alias")))
     targets = linked.filter("alias IS NOT NULL").select(F.col("alias").alias("url"), plain_address(F.col("alias")).alias("alias"))
     return (linked.withColumn("alias", F.coalesce("alias", plain_address(F.col("url")))).unionByName(targets)
             .filter("url <> alias").distinct())

@@ -53,3 +53,16 @@ def test_blocks_follow_aliases_and_allows_win(spark):
     assert got == {1: (None, "block"), 2: (None, "block"), 3: ("ok.org/ok/", "allow"), 4: (None, "allow"), 5: ("bad.net/x/", "block"),
                    6: ("bad.net/x/", "block"), 7: (None, "allow"), 8: (None, "allow"), 9: ("bad.net/x/fine/", "allow"), 10: (None, "block")}
     assert judge_urls(pages.limit(0), page_links(pages.limit(0)), rules).count() == 0
+
+
+def test_links_of_any_form_are_found(spark):
+    html = """<link rel="canonical" href="{}"><link rel=canonical href=//second.org/b><meta http-equiv="refresh" content="0; url='{}'">"""
+    cases = [("/en/page", "http://a.org/en/page"), ("next?x=1", "http://a.org/d/next?x=1"), ("../up/./z", "http://a.org/up/z"), ("..", "http://a.org/"),
+             ("../../../top", "http://a.org/top"), ("?q=2", "http://a.org/d/e?q=2"), ("https://b.org/c", "https://b.org/c")]
+    for name, expected in cases:
+        pages = spark.createDataFrame([("http://a.org/d/e?f", html.format(name, "/moved")), ("http://c.org/", f'<base href="http://a.org/d/">{html.format(name, "mailto:x")}')],
+                                      "url string, html string")
+        found = {(r["url"], r["alias"]) for r in page_links(pages).collect()}
+        assert {("http://a.org/d/e?f", u) for u in (expected, "http://second.org/b", "http://a.org/moved")} <= found
+        assert ("http://c.org/", "http://second.org/b") in found and not any("mailto" in alias for _, alias in found)
+        assert name.startswith("?") or ("http://c.org/", expected) in found
