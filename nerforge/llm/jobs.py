@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from nerforge.llm import (
     languages,
     mixing,
     near_duplicates,
+    packing,
     quality,
     sharding,
     toxicity,
@@ -127,3 +130,13 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds at least half of a benchmark item's words, with the places of the shared runs."""
     return decontamination.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Tokenize all documents and pack their pieces into sequences of 2,048 tokens.
+
+    ``ranks`` is the tokenizer's rank file, by default the byte-level one of TOKENIZER_DIR.
+    """
+    ranks = packing.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.token_pieces(table(spark, folder, "documents"), ranks)
+    return packing.pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
