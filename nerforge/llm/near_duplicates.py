@@ -9,9 +9,8 @@ and order, never all pairs. Candidates are confirmed on the full shingle sets, t
 each document first; the others only if they would still join two components.
 
 Copies of one text that were edited separately are often like that text but not like each
-other. Where more documents share a prefix than are neighbours, all of them are therefore
-also compared with the run's most central text, and again with the next one of those still
-apart, until that links nothing more.
+other. Where more documents share a prefix than are neighbours, the run's most central text
+is therefore a candidate for all of them as well.
 """
 
 from __future__ import annotations
@@ -77,15 +76,15 @@ def signatures(nodes: DataFrame, shingle_words: int, seed: int = 3) -> DataFrame
 def forest_neighbours(signed: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
     """Candidate pairs (a, b, depth): neighbours in any order that share a prefix of least_depth values or more.
 
-    The orders are dealt out by ranges of (order, prefix, node), so documents with equal
-    prefixes spread over tasks as well. Two neighbours that fall in different tasks in one
+    The orders are dealt out by ranges of (order, prefix, tie), so documents with equal
+    prefixes spread over tasks as well; ties are broken differently in each order. Two neighbours that fall in different tasks in one
     order meet in another.
     """
     orders = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.struct(
-        t.alias("tree"), F.substring(F.col("signature"), t * 4 * STEP + 1, F.lit(4 * DEPTH)).alias("prefix")))
+        t.alias("tree"), F.substring(F.col("signature"), t * 4 * STEP + 1, F.lit(4 * DEPTH)).alias("prefix"), F.xxhash64(t, "node").alias("tie")))
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trees = (signed.select("node", F.explode(orders).alias("t")).select("t.tree", "t.prefix", "node")
-             .repartitionByRange(parts, "tree", "prefix", "node").sortWithinPartitions("tree", "prefix", "node"))
+    trees = (signed.select("node", F.explode(orders).alias("t")).select("t.*", "node")
+             .repartitionByRange(parts, "tree", "prefix", "tie").sortWithinPartitions("tree", "prefix", "tie"))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -155,41 +154,30 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
     return sides.select("a", "b", "text", "other").mapInArrow(compare, "a binary, b binary")
 
 
-def crowded_runs(nodes: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
-    """Rows (run, node) for texts with equal prefixes in an order, where these are too many to be all neighbours."""
-    runs = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.xxhash64(
-        t, F.substring(F.col("signature"), t * 4 * STEP + 1, F.lit(4 * least_depth))))).alias("run"))
-    # Written first, like the aggregates below, so that the join can split a run that holds many texts.
-    crowded = stage(runs.groupBy("run").count().filter(F.col("count") > REACH + 1).select("run"), "crowded")
-    return runs.join(crowded, "run", "left_semi").select("run", "node")
+def central_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b, depth) of each text with the central text of every crowded run that it is in.
 
+    A run holds the texts whose first STEP values in an order are equal; it is crowded if they
+    are too many to be all neighbours. Its central text is the one whose runs hold most texts,
+    over all orders. These prefixes make up nearly the whole signature, so hardly any text
+    ties with the central one. depth counts the runs in which a pair meets; a text 80% like
+    the central one misses it in every order once in 10,000 times.
+    """
+    runs = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.xxhash64(
+        t, F.substring(F.col("signature"), t * 4 * STEP + 1, F.lit(4 * STEP))))).alias("run"))
+    # Aggregates are written first, so that the joins can split a run that holds many texts.
+    crowded = stage(runs.groupBy("run").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > REACH + 1), "crowded")
+    owned = stage(runs.join(crowded, "run").groupBy("node").agg(F.sum("size").alias("shared"), F.collect_list("run").alias("runs")), "runs")
+    members = owned.select("node", "shared", F.explode("runs").alias("run"))
+    centres = stage(members.groupBy("run").agg(F.max(F.struct("shared", "node")).alias("c")).select("run", F.col("c.node").alias("centre")), "centres")
+    return (members.join(centres, "run").filter("node <> centre").groupBy(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+            .agg(F.count(F.lit(1)).alias("depth")))
 
-def link_to_centres(runs: DataFrame, component: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The components (node, component) after comparing the texts of each run with its central ones.
 
-    The central text of a run is the one that shares most prefixes with other texts, over all
-    orders. It is compared with every text of the run in another component. The next one is
-    chosen among the texts that no earlier one is linked to. This ends when a round links nothing.
-    """
-    runs, centres = stage(runs, "runs"), None
-    while True:
-        placed = stage(runs.join(component, "node", "left").select("run", "node", F.coalesce("component", "node").alias("within")), "placed")
-        left = placed
-        if centres is not None:
-            reached = centres.join(placed.withColumnRenamed("node", "centre"), ["run", "centre"]).select("run", "within")
-            left = placed.join(reached, ["run", "within"], "left_anti")
-        sizes = stage(left.groupBy("run").agg(F.count(F.lit(1)).alias("size")), "run-sizes")
-        shared = stage(left.join(sizes, "run").groupBy("node").agg(F.sum("size").alias("shared")), "shared-prefixes")
-        chosen = stage(left.join(shared, "node").groupBy("run").agg(F.max(F.struct("shared", "node", "within")).alias("c"))
-                       .select("run", F.col("c.node").alias("centre"), F.col("c.within").alias("centre_in")), "centres")
-        pairs = (placed.join(chosen, "run").filter("within <> centre_in")
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-        links = stage(confirm(pairs, texts, shingle_words, percent), "links")
-        if links.isEmpty():
-            return component
-        component = connected_components(links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b"))), "a", "b")
-        chosen = chosen.select("run", "centre")
-        centres = chosen if centres is None else centres.unionByName(chosen)
+def best_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are the deepest of one of their ends."""
+    ends = pairs.select(F.struct("depth", "a", "b").alias("pair"), F.explode(F.array("a", "b")).alias("node"))
+    return ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -210,15 +198,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     nodes = signed.filter("signature IS NOT NULL").groupBy("node").agg(F.first("signature").alias("signature"))
     pairs = stage(forest_neighbours(nodes), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stage(likely_among(rows.select("node", "text"), involved).join(involved, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
+    central = stage(central_pairs(likely_among(nodes, involved)), "central-pairs")
+    # One row for each text before anything is joined, whatever the number of its copies.
+    texts = likely_among(rows.select("node", "text"), involved).groupBy("node").agg(F.first("text").alias("text"))
+    texts = stage(texts.join(involved, "node", "left_semi"), "candidate-texts")
 
-    ends = pairs.select("a", "b", F.struct("depth", "a", "b").alias("pair"), F.explode(F.array("a", "b")).alias("node"))
-    best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = stage(confirm(best, texts, shingle_words, percent), "links")
-    close = likely_among(nodes, involved)
-    component = link_to_centres(crowded_runs(close), connected_components(links, "a", "b"), texts, shingle_words, percent)
+    best = stage(best_pairs(pairs).unionByName(best_pairs(central)).distinct(), "best-pairs")
+    component = connected_components(stage(confirm(best, texts, shingle_words, percent), "links"), "a", "b")
     of = lambda side: component.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
-    apart = (pairs.join(best, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    apart = (pairs.unionByName(central).select("a", "b").distinct().join(best, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
              .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")))
     links = confirm(apart, texts, shingle_words, percent).unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b")))
     component = connected_components(links, "a", "b")
