@@ -20,8 +20,8 @@ from nerforge.session import stage
 
 SHARDS = 16
 
-#: Share of a text's n-grams that its language has to know, and the characters from which on this counts.
-LEAST_KNOWN, LEAST_CHARACTERS = 0.1, 200
+#: Share of a text's n-grams that its language has to know, give or take three standard deviations of chance.
+LEAST_KNOWN = 0.1
 
 
 def packed(docs: DataFrame, *needed: str | Column) -> DataFrame:
@@ -33,11 +33,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Keep the documents whose text is in a known language.
 
     Languages are learned from the documents that name theirs. Null and empty texts, texts
-    without a letter and longer texts that no language's n-grams cover go. Repeated rows and
-    rows with other nulls are kept. If no document names a language, all of them go.
+    without a letter and texts of whose n-grams no language knows enough go. The fewer n-grams
+    a text has, the more their known share varies by chance, and the lower is what it needs.
+    Repeated rows and rows with other nulls are kept. If no document names a language, all of
+    them go.
     """
     judged = identify_languages(packed(docs, "text"), learn_languages(docs))
-    return judged.filter((F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= LEAST_KNOWN) | (F.char_length("text") < LEAST_CHARACTERS))).select("document.*")
+    chance = F.sqrt(F.lit(LEAST_KNOWN * (1 - LEAST_KNOWN)) / F.char_length("text"))
+    return judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_KNOWN - 3 * chance)).select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

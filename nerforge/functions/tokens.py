@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nerforge.functions.wikitext import SENTINEL
+from nerforge.functions.wikitext import SENTINEL, SPAN_END, SPAN_START
 
 # Titles and short forms whose full stop belongs to the word and ends no sentence.
 ABBREVIATIONS = ["av", "cap", "cf", "cia", "dr", "dra", "ed", "eng", "ex", "fig", "gen", "ltda", "nº", "p", "pag", "pág",
@@ -24,11 +24,8 @@ TAGGED_TOKEN = rf"(?:{WORD}|\S)(?:_[A-Z]+)?"
 # Looked up only in front of a full stop, since looking back is slow.
 NO_END = r"(?<! \p{Lu}(?:_[A-Z]{1,20})? )(?<!(?i: (?:" + "|".join(ABBREVIATIONS) + r")(?:_[A-Z]{1,20})? ))"
 SENTENCE_END = rf" (?:(?=\.){NO_END}(\.(?: [.!?)\]\"])*)|([!?](?: [.!?)\]\"])*)) "
-# A sentence holds an entity span when a '{' token is directly followed by a token with '_'.
-ENTITY_SPAN = r"(^| )\{ \S*_"
 TYPED_MARKER = r"(?s)<\[(.*?)\]>"
 TYPED_OPENER = r"<\["
-SPAN = r"^\{(.*)\}$"
 LABEL_SUFFIX = r"^(.+)_([A-Z]+)$"
 
 
@@ -37,7 +34,7 @@ def typed_marker(form: Column, entity_class: Column) -> Column:
 
 
 def tag_span(content: Column) -> Column:
-    """``{tok_CLASS tok_CLASS}`` for the content of one typed marker ``form|Class``.
+    """``{tok_CLASS tok_CLASS}`` for the content of one typed marker ``form|Class``, its braces as private marks.
 
     The content is split at its first '|'; without one it is emitted bare.
     """
@@ -46,13 +43,14 @@ def tag_span(content: Column) -> Column:
     label = F.upper(F.substring(content, F.instr(content, "|") + 1, 2147483647))
     tokens = F.regexp_extract_all(form, F.lit(TOKEN), 0)
     tagged = F.array_join(F.transform(tokens, lambda t: F.concat(t, F.lit("_"), label)), " ")
-    return F.when(has_class, F.concat(F.lit("{"), tagged, F.lit("}"))).otherwise(content)
+    return F.when(has_class, F.concat(F.lit(SPAN_START), tagged, F.lit(SPAN_END))).otherwise(content)
 
 
 def tag_entities(text: Column) -> Column:
     """Turn every typed marker ``<[form|Class]>`` into a braced span of tagged tokens.
 
-    An opener with no closing ``]>`` after it is dropped and the rest kept.
+    An opener with no closing ``]>`` after it is dropped and the rest kept. The braces are
+    private marks, which tell spans from braces of the text until ``final_text``.
     """
     clean = F.replace(text, F.lit(SENTINEL), F.lit(""))
     wrapped = F.regexp_replace(clean, TYPED_MARKER, SENTINEL + "$1" + SENTINEL)
@@ -71,7 +69,8 @@ def sentences(text: Column) -> Column:
 
 
 def has_entity_span(sentence: Column) -> Column:
-    return sentence.rlike(ENTITY_SPAN)
+    """Whether a sentence that isn't final yet holds a tagged span."""
+    return sentence.contains(SPAN_START)
 
 
 def last_entity_sentence(sentence_array: Column) -> Column:
@@ -81,7 +80,8 @@ def last_entity_sentence(sentence_array: Column) -> Column:
     return F.try_element_at(F.filter(numbered, lambda x: has_entity_span(x["sentence"])), F.lit(-1))
 
 
-SPAN_OR_TOKEN = r"\{ [^{}]*? \}|\S+"
+# Braces are a span only if every token between them has a class.
+SPAN_OR_TOKEN = r"\{(?: \S+_[A-Z]+)+ \}(?= |$)|\S+"
 
 
 def token_labels(sentence: Column) -> Column:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from nerforge.functions.iri import capitalise_first, title_to_iri
 
 SENTINEL = "\x01"
+# Private characters that stand for a pipe within a link's text and for the braces of a tagged span, until the text is final.
+PIPE, SPAN_START, SPAN_END = "\x02", "\x03", "\x04"
+PRIVATE = SENTINEL + PIPE + SPAN_START + SPAN_END
 
 # Patterns (Java regex). Possessive quantifiers keep repetition iterative on very long pages.
 COMMENT = r"(?s)<!--.*?(?:-->|\z)"
@@ -62,10 +65,20 @@ def strip_nested_templates(text: Column) -> Column:
     return strip_templates(stripped)
 
 
+def strip_private(text: Column) -> Column:
+    """Remove the characters that the functions of this package use as marks."""
+    return F.translate(text, PRIVATE, "")
+
+
+def final_text(text: Column) -> Column:
+    """Write private marks as the characters that they stand for."""
+    return F.translate(text, PIPE + SPAN_START + SPAN_END, "|{}")
+
+
 def strip_non_prose(body: Column, media: bool = True) -> Column:
     """Remove everything that holds no mention: comments, references, templates,
     heading lines and (unless ``media`` is false) media and category links."""
-    text = F.replace(body, F.lit(SENTINEL), F.lit(""))
+    text = strip_private(body)
     text = F.regexp_replace(text, COMMENT, "")
     text = F.regexp_replace(text, REF_SELF_CLOSING, "")
     text = F.regexp_replace(text, REF_BLOCK, "")
@@ -149,13 +162,14 @@ MARKER = r"\{\[(.+?)\|(.+?)\]\}"
 def link_marker(piece: Column, language: str) -> Column:
     """``{[form|IRI]} `` for one wrapped link, or the form alone when it is not a mention.
 
-    Letters that directly follow a labelled link stay in the text behind its marker.
+    Letters that directly follow a labelled link stay in the text behind its marker. A pipe
+    within the form is written as ``PIPE``.
     """
     content, trail = F.regexp_extract(piece, LINK, 1), F.regexp_extract(piece, LINK, 2)
     parsed = parse_link(content, trail)
     rest = F.when(F.instr(content, "|") > 0, trail).otherwise("")
     return (F.when((parsed["form"] != "") & (parsed["target"] != ""),
-                   F.concat(F.lit("{["), parsed["form"], F.lit("|"),
+                   F.concat(F.lit("{["), F.translate(parsed["form"], "|", PIPE), F.lit("|"),
                             title_to_iri(parsed["target"], language), F.lit("]}"), rest, F.lit(" ")))
             .otherwise(F.concat(parsed["form"], rest)))
 
@@ -186,7 +200,7 @@ def render(body: Column, language: str = "pt") -> Column:
     list syntax is flattened; quote markup and HTML tags are removed; each mention link
     becomes ``{[form|IRI]}``; white space is collapsed and the ends trimmed.
     """
-    text = F.replace(body, F.lit(SENTINEL), F.lit(""))
+    text = strip_private(body)
     text = F.regexp_replace(text, COMMENT, "")
     text = F.regexp_replace(text, REF_SELF_CLOSING, "")
     text = F.regexp_replace(text, REF_BLOCK, "")
@@ -206,6 +220,13 @@ def render(body: Column, language: str = "pt") -> Column:
     return F.coalesce(F.regexp_replace(joined, JAVA_TRIM, ""), F.lit(""))
 
 
+def code_links(body: Column, language: str = "pt") -> Column:
+    """Distinct (form, entity) mention links inside source and math blocks, which ``render`` replaces by a phrase."""
+    blocks = F.concat(*[F.array_join(F.regexp_extract_all(F.regexp_replace(body, COMMENT, ""), F.lit(block), 0), "\n") for block in (SOURCE_BLOCK, MATH_BLOCK)])
+    found = F.transform(mention_links(blocks, language), lambda p: F.struct(F.translate(p["form"], "|", PIPE).alias("form"), p["entity"].alias("entity")))
+    return F.when(body.rlike("<(source|math)"), found).otherwise(F.array().cast("array<struct<form:string,entity:string>>"))
+
+
 def unlink(text: Column) -> Column:
     """Reduce every link marker ``{[form|IRI]}`` to its form."""
     return F.regexp_replace(text, MARKER, "$1")

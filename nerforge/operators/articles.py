@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nerforge.functions.iri import title_to_iri
-from nerforge.functions.wikitext import render, strip_templates
+from nerforge.functions.wikitext import code_links, render, strip_templates
 
 # Body prefixes that mark a redirect page, compared case-sensitively on the stored text.
 REDIRECT_PREFIXES = ["#REDIRECT", "#Redirect"]
@@ -38,14 +38,17 @@ def strip_article_templates(pages: DataFrame) -> DataFrame:
             .select("page_id", "title", strip_templates(F.col("body")).alias("text")))
 
 
-def render_articles(articles: DataFrame, language: str = "pt") -> DataFrame:
+def render_articles(articles: DataFrame, language: str = "pt", keep_code_links: bool = False) -> DataFrame:
     """(iri, text): wikitext cleaned to prose with ``{[form|IRI]}`` link markers.
 
     The rendered text is produced through ``explode(array(...))`` so that a later filter
     on it is not rewritten into the scan below a semi-join, which would render every
-    article twice.
+    article twice. ``keep_code_links`` adds a column ``code_links`` with the mentions inside
+    source and math blocks, of which the text keeps only a phrase.
     """
     extra = [c for c in articles.columns if c not in ("iri", "body")]
+    if keep_code_links:
+        extra.append(code_links(F.col("body"), language).alias("code_links"))
     return articles.select("iri", *extra, F.explode(F.array(render(F.col("body"), language))).alias("text"))
 
 

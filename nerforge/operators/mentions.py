@@ -20,8 +20,14 @@ def extract_mentions(articles: DataFrame, language: str = "pt", keep=()) -> Data
 
 
 def rendered_mentions(rendered: DataFrame, keep=()) -> DataFrame:
-    """(iri, form, entity) from the link markers of rendered text, distinct per row."""
-    return rendered.select("iri", *keep, F.inline(markers(F.col("text"))))
+    """(iri, form, entity) from the link markers of rendered text, distinct per row.
+
+    A column ``code_links`` (see ``render_articles``) adds the links that the text no longer shows.
+    """
+    found = markers(F.col("text"))
+    if "code_links" in rendered.columns:
+        found = F.array_union(found, F.col("code_links"))
+    return rendered.select("iri", *keep, F.inline(found))
 
 
 def type_mentions(mentions: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def annotate_articles(rendered: DataFrame, typed: DataFrame) -> DataFrame:
     pieces = F.split(wrapped, "\x01")
     annotated = F.array_join(F.transform(pieces, lambda p, i: F.when(
         i % 2 == 1, F.coalesce(F.try_element_at(F.col("lookup"), p), p)).otherwise(p)), "")
-    extra = [c for c in rendered.columns if c not in ("iri", "text")]
+    extra = [c for c in rendered.columns if c not in ("iri", "text", "code_links")]
     return joined.select("iri", *extra, annotated.alias("text"))
 
 

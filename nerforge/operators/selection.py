@@ -35,8 +35,12 @@ def linked_classes(links: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def linking_pages(links: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Distinct pages that link to at least one dictionary entity."""
-    entities = dictionary.select(F.col("entity").alias("target")).distinct()
+    """Distinct pages that link to at least one dictionary entity.
+
+    The dictionary isn't reduced first: a semi-join doesn't mind repeats, and an aggregate in
+    front of it would keep adaptive execution from splitting popular targets.
+    """
+    entities = dictionary.select(F.col("entity").alias("target"))
     return link_pairs(links).join(entities, "target", "left_semi").select("iri").distinct()
 
 

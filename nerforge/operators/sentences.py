@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from nerforge.functions.tokens import (has_entity_span, last_entity_sentence, sentences,
                                        tag_entities, token_labels)
+from nerforge.functions.wikitext import final_text
 
 
 def tag_articles(articles: DataFrame) -> DataFrame:
-    """Turn typed markers into braced spans, e.g. ``{Nova_PLACE York_PLACE}``."""
+    """Turn typed markers into braced spans, e.g. ``{Nova_PLACE York_PLACE}``.
+
+    Their braces stay private marks until ``finished`` or ``select_sentences``.
+    """
     return articles.withColumn("text", tag_entities(F.col("text")))
 
 
+def finished(rows: DataFrame, column: str = "text") -> DataFrame:
+    """Write the private marks of a text or sentence column as plain braces and pipes."""
+    return rows.withColumn(column, final_text(F.col(column)))
+
+
 def split_sentences(articles: DataFrame) -> DataFrame:
     """(iri, sentence_no, sentence): one row per sentence, numbered from 1 within its row."""
     extra = [c for c in articles.columns if c not in ("iri", "text")]
@@ -23,8 +32,8 @@ def split_sentences(articles: DataFrame) -> DataFrame:
 
 
 def entity_sentences(sentence_rows: DataFrame) -> DataFrame:
-    """Sentences holding a tagged span."""
-    return sentence_rows.filter(has_entity_span(F.col("sentence")))
+    """Sentences holding a tagged span, in their final form."""
+    return finished(sentence_rows.filter(has_entity_span(F.col("sentence"))), "sentence")
 
 
 def last_entity_sentences(articles: DataFrame) -> DataFrame:
@@ -37,7 +46,7 @@ def last_entity_sentences(articles: DataFrame) -> DataFrame:
     extra = [c for c in articles.columns if c not in ("iri", "text")]
     last = last_entity_sentence(sentences(F.col("text")))
     return articles.select("iri", *extra, last["sentence_no"].cast("int").alias("sentence_no"),
-                           F.coalesce(last["sentence"], F.lit("")).alias("sentence"))
+                           F.coalesce(final_text(last["sentence"]), F.lit("")).alias("sentence"))
 
 
 def select_sentences(articles: DataFrame, keep: str = "last") -> DataFrame:

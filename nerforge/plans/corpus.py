@@ -61,7 +61,7 @@ def corpus_parts(pages: DataFrame, types: DataFrame, redirects: DataFrame,
                 if filter_references else None)
     articles = select_articles(key_articles(drop_redirects(pages.select("page_id", "title", "body")),
                                             language, keep=("page_id",)), selected)
-    rendered = render_articles(articles, language)
+    rendered = render_articles(articles, language, keep_code_links=True)
     if staged:
         rendered = stage(rendered, "rendered")
     rendered = drop_empty(rendered)

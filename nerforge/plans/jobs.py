@@ -195,6 +195,20 @@ def drop_empty_renders(spark: SparkSession, folder: str) -> DataFrame:
     return art.drop_empty(render_articles(spark, folder))
 
 
+def infobox_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parameter and value pairs of each article's infoboxes."""
+    from nerforge.operators import infoboxes
+    return infoboxes.infobox_facts(infoboxes.article_infoboxes(_articles(_inputs(spark, folder))))
+
+
+def classes_from_infoboxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes for articles that the dictionary has none for, learnt from their infobox templates."""
+    from nerforge.operators import infoboxes
+    inp = _inputs(spark, folder)
+    boxes = stage(infoboxes.article_infoboxes(_articles(inp)).drop("facts"), "infoboxes")
+    return infoboxes.classes_from_infoboxes(boxes, ent.build_dictionary(inp.types, inp.redirects))
+
+
 # ---------------------------------------------------------------- mentions
 
 
@@ -236,27 +250,27 @@ def _parts(spark: SparkSession, folder: str, filtered: bool = True, keep: str =
 def annotate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Selected articles with typed mentions rewritten to <[form|Class]> markers."""
     parts = _parts(spark, folder)
-    return men.annotate_articles(parts.rendered, parts.typed)
+    return sen.finished(men.annotate_articles(parts.rendered, parts.typed))
 
 
 def unlink_remaining_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated articles with every leftover link marker reduced to its form."""
-    return _parts(spark, folder).annotated
+    return sen.finished(_parts(spark, folder).annotated)
 
 
 def tag_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated articles with typed markers turned into braced, class-suffixed spans."""
-    return sen.tag_articles(_parts(spark, folder).annotated)
+    return sen.finished(sen.tag_articles(_parts(spark, folder).annotated))
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged articles exploded into numbered sentences."""
-    return sen.split_sentences(sen.tag_articles(_parts(spark, folder).annotated))
+    return sen.finished(sen.split_sentences(sen.tag_articles(_parts(spark, folder).annotated)), "sentence")
 
 
 def entity_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Every sentence holding a tagged span (the 'all' mode of the corpus)."""
-    return sen.entity_sentences(split_sentences(spark, folder))
+    return sen.entity_sentences(sen.split_sentences(sen.tag_articles(_parts(spark, folder).annotated)))
 
 
 def build_ner_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,6 +290,14 @@ def build_ner_corpus_all_sentences(spark: SparkSession, folder: str) -> DataFram
     return _parts(spark, folder, True, "all").corpus
 
 
+def label_repeated_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sentence with a tagged span, later unlinked occurrences of linked names tagged too."""
+    from nerforge.operators.repeats import label_repeated_names as repeated
+    parts = _parts(spark, folder)
+    marked = repeated(men.annotate_articles(parts.rendered, parts.typed))
+    return sen.select_sentences(sen.tag_articles(men.unlink_remaining(marked)), "all")
+
+
 def export_token_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Token training rows of the corpus (every entity sentence), written as TSV files."""
     from nerforge.sources.sinks import write_token_labels
@@ -571,14 +593,14 @@ def tag_sentences_with_model(spark: SparkSession, folder: str, model_path: str |
     and tagged: (iri, page_id, sentence_no, token_no, token, predicted).
     """
     from nerforge.functions.tokens import sentences
-    from nerforge.functions.wikitext import unlink
+    from nerforge.functions.wikitext import final_text, unlink
     from nerforge.operators.tagger import apply_tagger
     model = _tagger(None if model_path else _training_rows(spark, folder), model_path)
     inp = _inputs(spark, folder)
     articles = _articles(inp).dropDuplicates(["page_id"])
     outside = articles.join(selection(inp.types, inp.redirects, inp.links, inp.topics), "iri", "left_anti")
     text = art.render_articles(outside, inp.language)
-    split = text.select("iri", "page_id", F.posexplode(sentences(unlink(F.col("text")))).alias("pos", "s"))
+    split = text.select("iri", "page_id", F.posexplode(sentences(final_text(unlink(F.col("text"))))).alias("pos", "s"))
     tokens = split.select("iri", "page_id", (F.col("pos") + 1).cast("int").alias("sentence_no"),
                           F.posexplode(F.split("s", " ")).alias("tpos", "token"))
     tokens = tokens.select("iri", "page_id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),

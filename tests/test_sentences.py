@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from nerforge.functions.tokens import last_entity_sentence, sentences, tag_entities, token_labels
+from nerforge.functions.wikitext import final_text
 
 
 def value(spark, fn, text):
@@ -12,9 +13,10 @@ def value(spark, fn, text):
 
 
 def test_tag_entities(spark):
-    assert value(spark, tag_entities, "em <[Nova York|Place]> hoje") == "em {Nova_PLACE York_PLACE} hoje"
-    assert value(spark, tag_entities, "sem <[classe]> x") == "sem classe x"
-    assert value(spark, tag_entities, "aberto <[Nova York|Place") == "aberto Nova York|Place"
+    tagged = lambda c: final_text(tag_entities(c))
+    assert value(spark, tagged, "em <[Nova York|Place]> hoje") == "em {Nova_PLACE York_PLACE} hoje"
+    assert value(spark, tagged, "sem <[classe]> x") == "sem classe x"
+    assert value(spark, tagged, "aberto <[Nova York|Place") == "aberto Nova York|Place"
 
 
 def test_sentences(spark):
@@ -38,9 +40,9 @@ def test_copies_count_once_and_shared_iris_apart(spark):
 
 
 def test_last_entity_sentence(spark):
-    text = "Um {Ana_PERSON}. Dois. Três {Rio_PLACE} aqui. Quatro."
-    got = value(spark, lambda c: last_entity_sentence(sentences(c)), text)
-    assert (got.sentence_no, got.sentence) == (3, "Três { Rio_PLACE } aqui .")
+    text = "Um <[Ana|Person]>. Dois. Três <[Rio|Place]> aqui. Quatro {x_1}."
+    got = value(spark, lambda c: last_entity_sentence(sentences(tag_entities(c))), text)
+    assert got.sentence_no == 3 and value(spark, lambda c: final_text(last_entity_sentence(sentences(tag_entities(c)))["sentence"]), text) == "Três { Rio_PLACE } aqui ."
     assert value(spark, lambda c: last_entity_sentence(sentences(c)), "Nada. Aqui.") is None
 
 
@@ -48,3 +50,5 @@ def test_token_labels(spark):
     got = value(spark, token_labels, "Ana viu { Nova_PLACE York_PLACE } .")
     assert [(t.token, t.label) for t in got] == [("Ana", "O"), ("viu", "O"), ("Nova", "PLACE"),
                                                  ("York", "PLACE"), (".", "O")]
+    assert [(t.token, t.label) for t in value(spark, token_labels, "valor { x_1 } {")] == [
+        ("valor", "O"), ("{", "O"), ("x_1", "O"), ("}", "O"), ("{", "O")]
