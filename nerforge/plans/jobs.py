@@ -583,6 +583,21 @@ def train_ner_tagger(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("model_path", F.lit(path)))
 
 
+def _outside_articles(inp: Inputs) -> DataFrame:
+    """Articles that the link-graph selection leaves out of the corpus, stored copies once."""
+    selected = selection(inp.types, inp.redirects, inp.links, inp.topics)
+    return _articles(inp).dropDuplicates(["page_id"]).join(selected, "iri", "left_anti")
+
+
+def _plain_tokens(rendered: DataFrame) -> DataFrame:
+    """(iri, page_id, sentence_no, token_no, token) of rendered articles, links as plain text."""
+    from nerforge.functions.tokens import sentences
+    from nerforge.functions.wikitext import final_text, unlink
+    split = rendered.select("iri", "page_id", F.posexplode(sentences(final_text(unlink(F.col("text"))))).alias("pos", "s"))
+    tokens = split.select("iri", "page_id", (F.col("pos") + 1).cast("int").alias("sentence_no"), F.posexplode(F.split("s", " ")).alias("tpos", "token"))
+    return tokens.select("iri", "page_id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"), "token")
+
+
 def tag_sentences_with_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tokens of sentences of articles outside the corpus with the tagger's label.
 
@@ -592,20 +607,24 @@ def tag_sentences_with_model(spark: SparkSession, folder: str, model_path: str |
     out; they are rendered, their link markers reduced to text, split into sentences
     and tagged: (iri, page_id, sentence_no, token_no, token, predicted).
     """
-    from nerforge.functions.tokens import sentences
-    from nerforge.functions.wikitext import final_text, unlink
     from nerforge.operators.tagger import apply_tagger
     model = _tagger(None if model_path else _training_rows(spark, folder), model_path)
+    return apply_tagger(model, _plain_tokens(art.render_articles(_outside_articles(_inputs(spark, folder)), LANGUAGE)))
+
+
+def tagger_vs_dictionary(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """How often the tagger's labels agree with the dictionary where articles outside the corpus link typed entities.
+
+    ``model_path`` names a saved tagger; without it one is trained first.
+    """
+    from nerforge.operators.tagger import apply_tagger
+    from nerforge.operators.tagger_check import tagger_agreement
     inp = _inputs(spark, folder)
-    articles = _articles(inp).dropDuplicates(["page_id"])
-    outside = articles.join(selection(inp.types, inp.redirects, inp.links, inp.topics), "iri", "left_anti")
-    text = art.render_articles(outside, inp.language)
-    split = text.select("iri", "page_id", F.posexplode(sentences(final_text(unlink(F.col("text"))))).alias("pos", "s"))
-    tokens = split.select("iri", "page_id", (F.col("pos") + 1).cast("int").alias("sentence_no"),
-                          F.posexplode(F.split("s", " ")).alias("tpos", "token"))
-    tokens = tokens.select("iri", "page_id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
-                           "token")
-    return apply_tagger(model, tokens)
+    model = _tagger(None if model_path else _training_rows(spark, folder), model_path)
+    outside = stage(_outside_articles(inp), "outside-articles")
+    rendered = stage(art.render_articles(outside, inp.language), "outside-text")
+    typed = men.type_mentions(men.extract_mentions(outside, inp.language), ent.build_dictionary(inp.types, inp.redirects))
+    return tagger_agreement(typed, rendered, apply_tagger(model, _plain_tokens(rendered)))
 
 
 def evaluate_ner_tagger(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
