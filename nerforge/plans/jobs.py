@@ -409,6 +409,13 @@ def dangling_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     return dangling(inp.links, inp.pages(), inp.language)
 
 
+def red_link_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Link targets without a page, by linking articles, each with a class guessed from its names."""
+    from nerforge.operators.red_links import red_link_articles as red_links
+    inp = _inputs(spark, folder)
+    return red_links(_mentions(inp), inp.pages(), ent.build_dictionary(inp.types, inp.redirects), inp.language)
+
+
 def link_dump_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per article: targets in both the wikitext and the link dump, and in only one."""
     from nerforge.operators.reports import link_dump_drift as drift
@@ -541,6 +548,16 @@ def stream_edit_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return run_edit_mentions(spark, dictionary, inp.path("page_edits"), out, ckpt, inp.language)
 
 
+def stream_selected_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page selection after the streamed edit feed."""
+    from nerforge.streaming.selection import current_selection, run_selection
+    inp = _inputs(spark, folder)
+    out, ckpt = _stream_paths(spark, "stream-selected-pages")
+    dictionary = stage(ent.build_dictionary(inp.types, inp.redirects), "entity-dictionary")
+    changes = run_selection(spark, dictionary, inp.path("page_edits"), out, ckpt, inp.language)
+    return current_selection(selection(inp.types, inp.redirects, inp.links, inp.topics), inp.pages(), changes, dictionary, inp.language)
+
+
 def incremental_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus of the page table refreshed with the edit feed, only changed pages rebuilt.
 
