@@ -97,7 +97,8 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame, url: str = "
     """
     new = ["host", "path", "rule", "verdict", "component"]
     urls = urls.drop(*new)
-    edges = links.select(F.col("url").alias("_a"), F.col("alias").alias("_b"))
+    # Written once, so that no later step looks for links in the pages again.
+    edges = stage(links.select(F.col("url").alias("_a"), F.col("alias").alias("_b")), "page-links")
     smaller = connected_components(edges, "_a", "_b")
     known = edges.select(F.explode(F.array("_a", "_b")).alias("node")).filter("node IS NOT NULL").distinct()
     grouped = known.join(smaller, "node", "left").withColumn("component", F.coalesce("component", "node"))
