@@ -85,7 +85,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     digest = F.sha1(F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8"))
     pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), digest.alias("digest"))
     light = pages.select("page_id", "digest")
-    first = light.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    # Written first, so that the join can split a payload that many pages share.
+    first = stage(light.groupBy("digest").agg(F.min("page_id").alias("first_id")), "first-pages")
     key = F.struct(F.coalesce("page_id", F.lit(0)).alias("i"), F.col("page_id").isNull().alias("n"), F.col("digest").alias("d"))
     decided = light.distinct().join(first, "digest").select(key.alias("key"), "first_id")
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
