@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from nerforge.llm.words import BY_PUNCTUATION, shingle_hashes, slices, word_hashes
 
+#: Pairs of equal seeds that are held at once.
+PAIRS = 4_000_000
+
 FOUND = "item_id long, coverage double, tiles int, item_words int, spans array<struct<start:int,words:int>>"
 
 
@@ -56,6 +59,42 @@ def tile(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int,
     return tiles
 
 
+def tile_long(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """``tile`` with bounded memory for texts that repeat a seed of the item very often.
+
+    Above PAIRS pairs of equal seeds the text is tiled in windows, which overlap by the length
+    of the item. A run that reaches the end of its window is left to the next one, which holds
+    it whole. What is marked stays marked.
+    """
+    seeds, times = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(seeds, text), len(seeds) - 1)
+    pairs = np.cumsum(np.where(seeds[at] == text, times[at], 0))
+    if pairs[-1] <= PAIRS:
+        return tile(item, text, least)
+    item, tiles, start = item.copy(), [], 0
+    reach = len(item) + least
+    while start < len(text) and item.any():
+        end = max(start + 2 * reach, int(np.searchsorted(pairs, (pairs[start - 1] if start else 0) + PAIRS)))
+        words = min(end, len(text)) - start + least - 1
+        found = [t for t in tile(item, text[start:end], least) if end >= len(text) or t[1] + t[2] < words]
+        tiles += [(a, b + start, n) for a, b, n in found]
+        for a, _, n in found:
+            # No text has this seed, so the marked words are out.
+            item[max(0, a - least + 1):a + n] = 0
+        last = max((start + b + n for _, b, n in found), default=0)
+        start = max(last, end - reach) if end < len(text) else end
+    return tiles
+
+
+def may_cover(item: np.ndarray, text: np.ndarray, least: int, coverage: float) -> bool:
+    """Whether the item's seeds that the text has at all hold enough of the item's words."""
+    there = np.zeros(len(item) + least, np.int64)
+    places = np.flatnonzero(np.isin(item, text))
+    np.add.at(there, places, 1)
+    np.add.at(there, places + least, -1)
+    return np.count_nonzero(np.cumsum(there)) / (len(item) + least - 1) >= coverage
+
+
 def _blocks(benchmark: DataFrame, most: int) -> Iterator[pa.Table]:
     """The benchmark in blocks of at most ``most`` bytes of text, read one by one."""
     ids, texts, size = [], [], 0
@@ -124,7 +163,10 @@ def _find(rows: DataFrame, kind: str, ids: list, hashes: np.ndarray, offsets: np
                         low, high = np.searchsorted(seed, text, "left"), np.searchsorted(seed, text, "right")
                         items = np.unique(np.concatenate([owner[a:b] for a, b in {*zip(low.tolist(), high.tolist(), strict=True)} if b > a]))
                         for item in items:
-                            tiles = tile(every[at[item]:at[item + 1]], text, n)
+                            own = every[at[item]:at[item + 1]]
+                            if not may_cover(own, text, n, coverage):
+                                continue
+                            tiles = tile_long(own, text, n)
                             share = sum(t[2] for t in tiles) / sizes[item]
                             if share >= coverage:
                                 out.append({"_key": part.column("_key")[int(doc)].as_py(), "item_id": names[item], "coverage": float(share),

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import struct
+from collections import Counter
+from functools import reduce
+from itertools import groupby
 
+import numpy as np
+import xxhash
+
+from nerforge.llm import decontamination
 from nerforge.llm.components import connected_components
-from nerforge.llm.decontamination import benchmark_overlap
+from nerforge.llm.decontamination import benchmark_overlap, tile, tile_long
 from nerforge.llm.fingerprints import add_fingerprint, band_lexicon, likeness
 from nerforge.llm.near_duplicates import near_duplicates
 
@@ -102,6 +111,36 @@ def test_fingerprints_follow_edits(spark):
     assert add_fingerprint(docs.limit(0), band_lexicon(docs.limit(0))).count() == 0
 
 
+def test_fingerprints_equal_a_plain_version(spark):
+    """Marks from the terms of each text, one after the other, as the module describes them."""
+    rng = random.Random(12)
+    texts = [" ".join(f"W{int(rng.random() ** 2 * 400)}" for _ in range(rng.randrange(1, 80))) for _ in range(150)] + ["", None, "only here", "É é Ça"]
+    docs = spark.createDataFrame([*enumerate(texts)], SCHEMA)
+    code = lambda word: xxhash.xxh64(word.encode(), 42).intdigest()
+    chain = lambda codes: reduce(lambda seed, c: xxhash.xxh64(struct.pack("<Q", c), seed).intdigest(), codes, 42)
+    signed = lambda codes: sorted(codes, key=lambda c: c - (c >> 63 << 64))
+    terms = [{code(w) for w in (t or "").lower().split()} for t in texts]
+    lexicon = {c for c, n in Counter(c for own in terms for c in own).items() if 1.5 <= math.log(len(texts) / n) <= 4.5}
+    got = {r["doc_id"]: r["marks"] for r in add_fingerprint(docs, band_lexicon(docs)).collect()}
+    for k, own in enumerate(terms):
+        marks = []
+        for subset, codes in groupby(signed(own & lexicon), key=lambda c: c >> 57):
+            marks.append(subset * 65536 + (reduce(lambda h, c: chain([h, c]), codes, 0) & 65535))
+        assert sorted(got[k]) == sorted(marks) if marks else len(got[k]) == 1 and got[k][0] >> 16 == 128
+
+
+def test_repeated_words_are_tiled_in_windows(monkeypatch):
+    item, text = np.full(996, 7, np.uint64), np.full(400_000, 7, np.uint64)
+    text[5000:5400] = np.arange(100, 500)
+    assert sum(n for _, _, n in tile_long(item, text, 5)) == 1000
+    item, noise = np.arange(1, 301, dtype=np.uint64), np.arange(1000, 9000, dtype=np.uint64)
+    text = np.concatenate([noise[:3000], item[150:], noise[3000:], item[:150], item[:20]])
+    words = lambda tiles: sum(n for _, _, n in tiles)
+    whole = words(tile(item, text, 5))
+    monkeypatch.setattr(decontamination, "PAIRS", 40)
+    assert words(tile_long(item, text, 5)) == whole == 304
+
+
 def tiled(item, text, least):
     """Greedy string tiling by trying all places: words of the item under tiles."""
     free_a, free_b, covered = [True] * len(item), [True] * len(text), 0
