@@ -409,6 +409,13 @@ def dangling_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     return dangling(inp.links, inp.pages(), inp.language)
 
 
+def entity_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every resource in the link dump, links to aliases counting for their targets."""
+    from nerforge.operators.importance import page_rank, resolved_links
+    inp = _inputs(spark, folder)
+    return page_rank(resolved_links(inp.links, ent.resolve_redirect_chains(inp.redirects)))
+
+
 def red_link_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets without a page, by linking articles, each with a class guessed from its names."""
     from nerforge.operators.red_links import red_link_articles as red_links
