@@ -70,21 +70,21 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 2048, key:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks).encode_ordinary
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
-            owner, piece, starts, lengths, ids, held = [], [], [], [], [], 0
+            pieces, held = [], 0
             for row, value in enumerate(batch.column("text")):
                 found = array("I")
                 for part in windows(value.as_py() or ""):
                     found.extend(encode(part))
                 found.append(END_OF_DOCUMENT)
                 bounds = [0, *range(len(found) % capacity or capacity, len(found), capacity), len(found)]
-                for number, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    owner.append(row), piece.append(number), starts.append(a), lengths.append(b - a), ids.append(found[a:b].tobytes())
+                pieces += [(row, number, a, b - a, found[a:b].tobytes()) for number, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 held += len(found)
                 if held > WINDOW or row == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner, pa.int64())), pa.array(piece, pa.int32()), pa.array(starts, pa.int64()),
-                                                      pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], [key, "piece", "start", "length", "ids"])
-                    owner, piece, starts, lengths, ids, held = [], [], [], [], [], 0
+                    owner, *columns = (pa.array(column, kind) for column, kind in zip(zip(*pieces), kinds, strict=True))
+                    yield pa.RecordBatch.from_arrays([batch.column("key").take(owner), *columns], [key, "piece", "start", "length", "ids"])
+                    pieces, held = [], 0
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(cut, f"`{key}` {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids binary")
