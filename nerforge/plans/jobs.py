@@ -179,6 +179,14 @@ def select_articles(spark: SparkSession, folder: str) -> DataFrame:
     return _selected_articles(_inputs(spark, folder), keep=()).select("iri", "body")
 
 
+def articles_from_indexed_dump(spark: SparkSession, folder: str, dump: str) -> DataFrame:
+    """Selected articles (iri, body) read from the indexed dump in the folder ``dump``; other blocks stay packed."""
+    from nerforge.sources.multistream import read_selected_pages
+    inp = _inputs(spark, folder)
+    pages = read_selected_pages(spark, dump, selection(inp.types, inp.redirects, inp.links, inp.topics), inp.language)
+    return art.key_articles(art.drop_redirects(pages), inp.language)
+
+
 def strip_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-null body with template spans removed by the non-nesting rule."""
     return art.strip_article_templates(_inputs(spark, folder).pages())
@@ -330,6 +338,12 @@ def name_sense_shares(spark: SparkSession, folder: str) -> DataFrame:
     return nam.name_sense_shares(_mentions(inp), ent.build_dictionary(inp.types, inp.redirects))
 
 
+def resolve_ambiguous_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entity each ambiguous link text means, judged by the article's other links."""
+    from nerforge.operators import senses
+    return senses.resolve_ambiguous_names(_mentions(_inputs(spark, folder)))
+
+
 def name_changes_from_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Names that more or fewer pages mention after the edit feed than before it."""
     inp = _inputs(spark, folder)
