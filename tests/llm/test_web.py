@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 
 from nerforge.llm.url_filters import judge_urls, page_links, url_host, url_path
 from nerforge.llm.warc import archive_folder, read_records, write_archives
@@ -55,6 +56,23 @@ def test_blocks_follow_aliases_and_allows_win(spark):
     assert judge_urls(pages.limit(0), page_links(pages.limit(0)), rules).count() == 0
 
 
+def test_rules_match_a_search_through_all(spark):
+    rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("w.a.com", "/en/", "allow"), ("a.com", "/en/x", "allow"), ("net", "/es", "block"), ("a.net", "", "block")]
+    hosts = ["com", "a.com", "w.a.com", "ba.com", "v.w.a.com", "net", "a.net", "com.org", "", "A.COM", ".com", "a.com."]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/en", "/en/", "/en/x/y", "/EN/", "/es/1", "/esp", "?/en/")] + ["a.com/en/"]
+    expected = {}
+    for url in urls:
+        address = re.match("[^?]*", url.partition("://")[2])[0]
+        host, slash, path = address.partition("/")
+        host = host.lower()
+        fits = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and (slash + path).startswith(p)]
+        expected[url] = max(fits)[1:] if fits else (None, None)
+    table = spark.createDataFrame([(u, None) for u in urls], "url string, html string")
+    got = judge_urls(table, page_links(table).limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert len(got) == len(urls)
+    assert {r["url"]: (r["rule"], r["verdict"] if r["rule"] else None) for r in got} == expected
+
+
 def test_links_of_any_form_are_found(spark):
     html = """<link rel="canonical" href="{}"><link rel=canonical href=//second.org/b><meta http-equiv="refresh" content="0; url='{}'">"""
     cases = [("/en/page", "http://a.org/en/page"), ("next?x=1", "http://a.org/d/next?x=1"), ("../up/./z", "http://a.org/up/z"), ("..", "http://a.org/"),
