@@ -36,12 +36,11 @@ def infobox_facts(boxes: DataFrame) -> DataFrame:
     return boxes.select("page_id", "iri", "box", "template", F.inline("facts"))
 
 
-def classes_from_infoboxes(boxes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(entity, entity_class) for articles without any class, from the infobox templates that they use.
+def _template_classes(boxes: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entity, template, classes) for each article and template, and (template, entity_class) for what templates stand for.
 
-    A template stands for a class that more than half of the articles with it have. An article
-    gets the classes of all its templates. Articles count once, whatever the copies of their
-    pages, of dictionary rows or of a template within them.
+    A template stands for a class that more than half of the articles with it have. Articles
+    count once, whatever the copies of their pages, of dictionary rows or of a template within them.
     """
     used = boxes.select(F.col("iri").alias("entity"), "template").distinct()
     classes = dictionary.groupBy("entity").agg(F.collect_set("entity_class").alias("classes"))
@@ -49,4 +48,26 @@ def classes_from_infoboxes(boxes: DataFrame, dictionary: DataFrame) -> DataFrame
     holders = typed.groupBy("template").agg(F.count(F.lit(1)).alias("articles"))
     stands = (typed.select("template", F.explode("classes").alias("entity_class")).groupBy("template", "entity_class").agg(F.count(F.lit(1)).alias("n"))
               .join(holders, "template").filter(2 * F.col("n") > F.col("articles")).select("template", "entity_class"))
+    return typed, stands
+
+
+def classes_from_infoboxes(boxes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(entity, entity_class) for articles without any class, from the infobox templates that they use.
+
+    An article gets what all its templates stand for: the classes that more than half of the
+    articles with such a template have.
+    """
+    typed, stands = _template_classes(boxes, dictionary)
     return typed.filter("classes IS NULL").join(stands, "template").select("entity", "entity_class").distinct()
+
+
+def infobox_conflicts(boxes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(entity, template, implied, classes): articles whose infobox stands for none of their classes.
+
+    implied holds what the template stands for, classes what the dictionary says. Either the
+    article uses the wrong template or the dictionary types it wrongly.
+    """
+    typed, stands = _template_classes(boxes, dictionary)
+    implied = stands.groupBy("template").agg(F.array_sort(F.collect_set("entity_class")).alias("implied"))
+    return (typed.filter("classes IS NOT NULL").join(implied, "template").filter(~F.arrays_overlap("implied", "classes"))
+            .select("entity", "template", "implied", F.array_sort("classes").alias("classes")))

@@ -217,6 +217,14 @@ def classes_from_infoboxes(spark: SparkSession, folder: str) -> DataFrame:
     return infoboxes.classes_from_infoboxes(boxes, ent.build_dictionary(inp.types, inp.redirects))
 
 
+def infobox_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose infobox template contradicts their dictionary classes."""
+    from nerforge.operators import infoboxes
+    inp = _inputs(spark, folder)
+    boxes = stage(infoboxes.article_infoboxes(_articles(inp)).drop("facts"), "infoboxes")
+    return infoboxes.infobox_conflicts(boxes, ent.build_dictionary(inp.types, inp.redirects))
+
+
 # ---------------------------------------------------------------- mentions
 
 
@@ -338,6 +346,14 @@ def name_sense_shares(spark: SparkSession, folder: str) -> DataFrame:
     return nam.name_sense_shares(_mentions(inp), ent.build_dictionary(inp.types, inp.redirects))
 
 
+def missing_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in the plain text of each article that other articles link, as suggestions for editors."""
+    from nerforge.operators import missing_links as mis
+    inp = _inputs(spark, folder)
+    articles = _articles(inp).dropDuplicates(["page_id"])
+    return mis.missing_links(stage(art.render_articles(articles, inp.language), "rendered"))
+
+
 def resolve_ambiguous_names(spark: SparkSession, folder: str) -> DataFrame:
     """Which entity each ambiguous link text means, judged by the article's other links."""
     from nerforge.operators import senses

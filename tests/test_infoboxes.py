@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from nerforge.functions.brackets import infoboxes
-from nerforge.operators.infoboxes import article_infoboxes, classes_from_infoboxes, infobox_facts
+from nerforge.operators.infoboxes import article_infoboxes, classes_from_infoboxes, infobox_conflicts, infobox_facts
 
 
 def test_nested_brackets_stay_in_values():
@@ -32,3 +32,12 @@ def test_facts_and_classes(spark):
     dictionary = spark.createDataFrame([("a", "Person"), ("a", "Person"), ("b", "Person"), ("b", "Place"), ("d", "Place")], "entity string, entity_class string")
     # Two of three articles with P are persons; one of two with Q is a place, which isn't more than half.
     assert [tuple(r) for r in classes_from_infoboxes(boxes, dictionary).collect()] == [("c", "Person")]
+
+
+def test_conflicts_between_templates_and_dictionary(spark):
+    body = "{{Info/%s|nome=N}}"
+    pages = [(1, "a", body % "P"), (2, "b", body % "P"), (3, "c", body % "P"), (4, "d", body % "P"), (5, "e", body % "P"), (3, "c", body % "P"), (6, "f", body % "Q")]
+    dictionary = [("a", "Person"), ("b", "Person"), ("b", "Place"), ("c", "Place"), ("c", "Organisation"), ("c", "Place"), ("d", "Person"), ("f", "Place")]
+    boxes = article_infoboxes(spark.createDataFrame(pages, "page_id long, iri string, body string"))
+    found = infobox_conflicts(boxes, spark.createDataFrame(dictionary, "entity string, entity_class string")).collect()
+    assert [tuple(r) for r in found] == [("c", "Info/P", ["Person"], ["Organisation", "Place"])]
