@@ -115,12 +115,14 @@ def in_blocks(anchors: DataFrame, rows: DataFrame, choose: Callable[..., Iterato
     """``choose`` for every block of anchors with every block of rows.
 
     The blocks of rows are dealt to numbered places, and each block of anchors is sent to all
-    of these, so that the blocks meet in an ordinary join.
+    of these, so that the blocks meet in an ordinary join. It is a merge join: written blocks
+    look small enough to broadcast, but unpacked and repeated for each place they are not.
     """
     places = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["ids", "labels", "vectors"]
     sent = anchors.select("size", F.explode(F.sequence(F.lit(0), F.lit(places - 1))).alias("place"), *[F.col(c).alias(f"anchor_{c}") for c in anchors.columns if c != "size"])
-    pairs = rows.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)).cast("int")).join(sent, ["size", "place"]).drop("place")
+    # The right side waits in memory: the blocks of one place, which more places make smaller.
+    pairs = sent.join(rows.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)).cast("int")).hint("merge"), ["size", "place"]).drop("place")
     output = [f.split()[0] for f in fields.split(", ")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +185,9 @@ def hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id", vec
                 ids = longs(packed)
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([packed[:8]] * len(ids), pa.binary())], ["anchor_id", "block"])
 
-    owned = chosen.join(queries.select("ids").mapInArrow(name_anchors, "anchor_id long, block binary"), "anchor_id")
+    owned = chosen.hint("merge").join(queries.select("ids").mapInArrow(name_anchors, "anchor_id long, block binary"), "anchor_id")
     windows = owned.groupBy("block").agg(F.collect_list(F.struct("anchor_id", "positive_id", "positive_score")).alias("positives"))
-    queries = queries.withColumn("block", F.substring("ids", 1, 8)).join(windows, "block").drop("block")
+    queries = queries.withColumn("block", F.substring("ids", 1, 8)).hint("merge").join(windows, "block").drop("block")
 
     def within_window(scores, ids, labels, anchor_ids, anchor_labels, row):
         scores = np.where(anchor_labels[:, None] == labels, NONE, scores)

@@ -47,3 +47,8 @@ def test_equals_a_search_through_all_rows(spark):
     assert len(found := got.collect()) == len({tuple(r) for r in found})
     assert {tuple(r) for r in found} == plain(rows, lambda key: key % 10 == 0)
     assert hard_negatives(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_no_block_of_vectors_is_broadcast(spark):
+    rows = spark.createDataFrame([(k, k % 3, [float(k % 7), 1.0]) for k in range(40)], "vec_id long, label int, embedding array<double>")
+    assert "Broadcast" not in hard_negatives(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
