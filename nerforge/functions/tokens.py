@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nerforge.functions.wikitext import SENTINEL, SPAN_END, SPAN_START
+from nerforge.functions.wikitext import SENTINEL, SPAN_END, SPAN_START, once
 
 # Titles and short forms whose full stop belongs to the word and ends no sentence.
 ABBREVIATIONS = ["av", "cap", "cf", "cia", "dr", "dra", "ed", "eng", "ex", "fig", "gen", "ltda", "nº", "p", "pag", "pág",
@@ -42,7 +42,7 @@ def tag_span(content: Column) -> Column:
     form = F.substring_index(content, "|", 1)
     label = F.upper(F.substring(content, F.instr(content, "|") + 1, 2147483647))
     tokens = F.regexp_extract_all(form, F.lit(TOKEN), 0)
-    tagged = F.array_join(F.transform(tokens, lambda t: F.concat(t, F.lit("_"), label)), " ")
+    tagged = once(label, lambda name: F.array_join(F.transform(tokens, lambda t: F.concat(t, F.lit("_"), name)), " "))
     return F.when(has_class, F.concat(F.lit(SPAN_START), tagged, F.lit(SPAN_END))).otherwise(content)
 
 

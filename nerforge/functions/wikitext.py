@@ -8,6 +8,8 @@ transformed (a link becomes a marker with a computed IRI), the matches are wrapp
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ EDGE_SPACE = r"^\s+|\s+$"
 TEMPLATE_EDGE = r"\{\{|\}\}"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it.
+
+    Within lambda functions Spark computes an expression anew at each place that names it.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def strip_templates(text: Column) -> Column:
     """Remove ``{{...}}`` spans left to right with no regard to nesting.
 
@@ -59,15 +69,14 @@ def template_depth(text: Column) -> Column:
 
 def strip_nested_templates(text: Column) -> Column:
     """Remove templates innermost first, once for each level of the text, then anything left with the flat rule."""
-    # The one-element array names the text, so that what computes it runs once.
-    stripped = F.transform(F.array(text), lambda t: F.aggregate(
-        F.array_repeat(F.lit(0), template_depth(t)), t, lambda rest, _: F.regexp_replace(rest, TEMPLATE_INNERMOST, "")))[0]
+    stripped = once(text, lambda t: F.aggregate(
+        F.array_repeat(F.lit(0), template_depth(t)), t, lambda rest, _: F.regexp_replace(rest, TEMPLATE_INNERMOST, "")))
     return strip_templates(stripped)
 
 
 def strip_private(text: Column) -> Column:
     """Remove the characters that the functions of this package use as marks."""
-    return F.translate(text, PRIVATE, "")
+    return F.regexp_replace(text, f"[{PRIVATE}]", "")
 
 
 def final_text(text: Column) -> Column:
@@ -102,7 +111,7 @@ def parse_link(content: Column, trail: Column) -> Column:
     has_label = F.instr(content, "|") > 0
     written = F.substring_index(content, "|", 1)
     label = F.substring(content, F.instr(content, "|") + 1, 2147483647)
-    target = capitalise_first(trim_space(F.substring_index(written, "#", 1)))
+    target = once(trim_space(F.substring_index(written, "#", 1)), capitalise_first)
     form = trim_space(F.when(has_label, F.regexp_replace(label, QUOTE_RUN, ""))
                       .otherwise(F.concat(written, trail)))
     return F.struct(form.alias("form"), target.alias("target"))
@@ -110,9 +119,8 @@ def parse_link(content: Column, trail: Column) -> Column:
 
 def links(text: Column, language: str = "pt") -> Column:
     """Distinct (form, entity) structs of the links in already cleaned text, in first-seen order."""
-    contents = F.regexp_extract_all(text, F.lit(LINK), 1)
-    trails = F.regexp_extract_all(text, F.lit(LINK), 2)
-    pairs = F.arrays_zip(contents.alias("c"), trails.alias("t"))
+    pairs = once(text, lambda cleaned: F.arrays_zip(F.regexp_extract_all(cleaned, F.lit(LINK), 1).alias("c"),
+                                                    F.regexp_extract_all(cleaned, F.lit(LINK), 2).alias("t")))
     parsed = F.transform(pairs, lambda p: parse_link(p["c"], p["t"]))
     kept = F.filter(parsed, lambda p: (p["form"] != "") & (p["target"] != ""))
     return F.array_distinct(F.transform(
@@ -155,7 +163,9 @@ ENTITIES = {"&nbsp;": " ", "&#160;": " ", "&ndash;": "–", "&mdash;": "—", "&
             "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 EXTERNAL_LINK = r"\[(?:https?|ftp)://[^\s\]]*(?:\s+([^\]]*))?\]"
 HTML_TAG = r"</?[A-Za-z][^<>]*>"
-JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# What holds none of these has no markup for ``prose`` to remove.
+PROSE_MARKUP = r"''|[\[<&]"
+BLANKS = "".join(map(chr, range(0x21)))
 MARKER = r"\{\[(.+?)\|(.+?)\]\}"
 
 
@@ -165,23 +175,28 @@ def link_marker(piece: Column, language: str) -> Column:
     Letters that directly follow a labelled link stay in the text behind its marker. A pipe
     within the form is written as ``PIPE``.
     """
-    content, trail = F.regexp_extract(piece, LINK, 1), F.regexp_extract(piece, LINK, 2)
-    parsed = parse_link(content, trail)
-    rest = F.when(F.instr(content, "|") > 0, trail).otherwise("")
-    return (F.when((parsed["form"] != "") & (parsed["target"] != ""),
-                   F.concat(F.lit("{["), F.translate(parsed["form"], "|", PIPE), F.lit("|"),
-                            title_to_iri(parsed["target"], language), F.lit("]}"), rest, F.lit(" ")))
+    def write(link: Column) -> Column:
+        rest = F.when(F.instr(link["content"], "|") > 0, link["trail"]).otherwise("")
+        return once(parse_link(link["content"], link["trail"]), lambda parsed: F.when(
+            (parsed["form"] != "") & (parsed["target"] != ""),
+            F.concat(F.lit("{["), F.translate(parsed["form"], "|", PIPE), F.lit("|"),
+                     title_to_iri(parsed["target"], language), F.lit("]}"), rest, F.lit(" ")))
             .otherwise(F.concat(parsed["form"], rest)))
 
+    return once(F.struct(F.regexp_extract(piece, LINK, 1).alias("content"), F.regexp_extract(piece, LINK, 2).alias("trail")), write)
+
 
 def prose(piece: Column) -> Column:
     """Text between links: quote markup, external link syntax and HTML tags removed, character references decoded."""
-    piece = F.regexp_replace(piece, QUOTE_RUN, "")
-    piece = F.regexp_replace(piece, EXTERNAL_LINK, "$1")
-    piece = F.regexp_replace(piece, HTML_TAG, " ")
-    for reference, character in ENTITIES.items():
-        piece = F.replace(piece, F.lit(reference), F.lit(character))
-    return piece
+    def clean(text: Column) -> Column:
+        plain = F.regexp_replace(text, QUOTE_RUN, "")
+        plain = F.regexp_replace(plain, EXTERNAL_LINK, "$1")
+        plain = F.regexp_replace(plain, HTML_TAG, " ")
+        for reference, character in ENTITIES.items():
+            plain = F.replace(plain, F.lit(reference), F.lit(character))
+        return F.when(text.rlike(PROSE_MARKUP), plain).otherwise(text)
+
+    return once(piece, clean)
 
 
 def table_cells(text: Column) -> Column:
@@ -217,7 +232,7 @@ def render(body: Column, language: str = "pt") -> Column:
     rendered = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, link_marker(p, language))
                            .otherwise(prose(p)))
     joined = F.regexp_replace(F.array_join(rendered, ""), r"\s+", " ")
-    return F.coalesce(F.regexp_replace(joined, JAVA_TRIM, ""), F.lit(""))
+    return F.coalesce(F.btrim(joined, F.lit(BLANKS)), F.lit(""))
 
 
 def code_links(body: Column, language: str = "pt") -> Column:

@@ -67,3 +67,8 @@ def test_late_redirects_are_recognised(spark):
     bodies = ["<!-- x -->#REDIRECT [[Alvo]]", "\n#Redirect [[Alvo]]", "<!-- x -->", "# um\n# dois"]
     articles = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "iri string, body string")
     assert [(r.iri, r.text) for r in drop_empty(render_articles(articles)).collect()] == [("3", "um dois")]
+
+
+def test_a_body_is_cleaned_once_for_its_links(spark):
+    plan = spark.createDataFrame([("[[a]]",)], "body string").select(W.mention_links(F.col("body")).alias("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("<!--") == 1
