@@ -101,3 +101,12 @@ def test_spellings_and_drift(spark):
     articles = spark.createDataFrame([("a", "[[Rio]] [[Mar]]"), ("a", "[[Rio]]"), ("b", "")], "iri string, body string")
     links = spark.createDataFrame([("a", base + "Rio"), ("a", base + "Sol"), ("z", base + "Sol")], "subject string, object string")
     assert bag(reports.link_dump_drift(articles, links)) == Counter([("a", 1, 1, 1), ("b", 0, 0, 0)])
+
+
+def test_labels_are_sorted_before_their_lines_are_formed(spark, scratch_dir, monkeypatch):
+    from nerforge.sources import sinks
+    seen, form_lines = [], sinks.label_lines
+    monkeypatch.setattr(sinks, "label_lines", lambda names: seen.append((names.columns, names._jdf.queryExecution().toString())) or form_lines(names))
+    sinks.write_labels(spark.createDataFrame([("e", "b"), ("e", "a")], "entity string, form string"), f"{scratch_dir}/labels")
+    (columns, plan), = seen
+    assert columns == ["entity", "form"] and "Sort [" in plan
