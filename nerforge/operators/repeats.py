@@ -17,6 +17,9 @@ from nerforge.functions.names import NameIndex
 #: A typed marker with its form and class, or any link marker left.
 MARKED = re.compile(r"<\[(?P<form>.+?)\|(?P<name>[^|]+?)\]>|\{\[.+?\|.+?\]\}", re.DOTALL)
 
+#: Texts that a Python worker unpacks at a time.
+ROWS = 64
+
 
 def mark_repeats(text: str) -> str:
     """Mark the names of earlier typed markers where they occur again outside links.
@@ -43,17 +46,20 @@ def mark_repeats(text: str) -> str:
     return "".join(out)
 
 
+def mark_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with the names in their texts marked, ``ROWS`` rows at a time."""
+    for batch in batches:
+        place = batch.schema.get_field_index("text")
+        for start in range(0, batch.num_rows, ROWS):
+            part = batch.slice(start, ROWS)
+            texts = [None if text is None else mark_repeats(text) for text in part.column(place).to_pylist()]
+            yield part.set_column(place, "text", pa.array(texts, pa.string()))
+
+
 def label_repeated_names(annotated: DataFrame) -> DataFrame:
     """Articles with typed markers, also around later unlinked occurrences of the names they hold.
 
     ``annotated`` still has its other link markers: names within the text of a link to
     something else stay as they are.
     """
-    place = annotated.columns.index("text")
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if text is None else mark_repeats(text) for text in batch.column("text").to_pylist()]
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
-
-    return annotated.mapInArrow(mark, annotated.schema)
+    return annotated.mapInArrow(mark_batches, annotated.schema)

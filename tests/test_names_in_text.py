@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from nerforge.functions.names import NameIndex
 from nerforge.operators.name_search import find_names
-from nerforge.operators.repeats import mark_repeats
+from nerforge.operators.repeats import ROWS, mark_batches, mark_repeats
 
 NAMES = ["Ana", "Ana Lima", "Ana Lima de Sá", "de", "Rio", "Rio de", "(Rio)", "São", "óx", "Lima (", " x", "A&B", "Sá"]
 
@@ -59,3 +61,11 @@ def test_only_later_unlinked_names_are_marked():
     assert mark_repeats(text) == ("Ana viu <[Ana|Person]>. <[Ana|Person]> e Anas em {[Rio de Ana|http://x]}; "
                                   "<[Ana Lima|Place]> <[Ana Lima|Place]>, <[Ana|Person]>")
     assert mark_repeats("nada") == "nada"
+
+
+def test_few_texts_are_unpacked_at_a_time():
+    texts = ["<[Ana|Person]> e Ana", None] * 200
+    parts = list(mark_batches([pa.RecordBatch.from_pydict({"iri": list(range(400)), "text": texts})]))
+    assert max(part.num_rows for part in parts) == ROWS < 400
+    assert [row for part in parts for row in part.column("iri").to_pylist()] == list(range(400))
+    assert [text for part in parts for text in part.column("text").to_pylist()] == ["<[Ana|Person]> e <[Ana|Person]>", None] * 200
