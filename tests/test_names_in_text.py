@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from nerforge.functions.names import NameIndex
-from nerforge.operators.name_search import find_names
+from nerforge.operators.name_search import find_names, likely_names, name_filter
 from nerforge.operators.repeats import ROWS, mark_batches, mark_repeats
 
 NAMES = ["Ana", "Ana Lima", "Ana Lima de Sá", "de", "Rio", "Rio de", "(Rio)", "São", "óx", "Lima (", " x", "A&B", "Sá"]
@@ -54,6 +55,17 @@ def test_distributed_search_equals_the_plain_one(spark):
     expected = {(k, a, n, (f"C{NAMES.index(n) % 3}",)) for k, text in rows if text for a, n in plain_search(text, NAMES)}
     assert len(found) == len(expected) and {(r[0], r[1], r[2], tuple(r[3])) for r in found} == expected
     assert find_names(spark.createDataFrame(rows, "page_id long, text string"), names.limit(0)).count() == 0
+    collected = names.filter("form IS NOT NULL").groupBy("form").agg(F.array_sort(F.collect_set(F.col("classes")[0])).alias("classes"))
+    assert find_names(spark.createDataFrame(rows, "page_id long, text string"), collected).count() == len(expected)
+
+
+def test_a_repeated_name_is_listed_once(spark):
+    names = spark.createDataFrame([("Ana",), ("Ana Lima",), ("Rio",)], "form string")
+    begins, whole = (half.tobytes() for half in name_filter(names).reshape(2, -1))
+    known, found = {}, set()
+    for text in ("Ana Lima, Ana. " * 500, "Rio Ana"):
+        likely_names(text, begins, whole, known, found)
+    assert found == {"Ana", "Ana Lima", "Rio"}
 
 
 def test_only_later_unlinked_names_are_marked():
