@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from nerforge.functions.tokens import last_entity_sentence, sentences, tag_entities, token_labels
 from nerforge.functions.wikitext import final_text
+from nerforge.sources.sinks import write_token_labels
 
 
 def value(spark, fn, text):
@@ -46,6 +49,14 @@ def test_last_entity_sentence(spark):
     assert value(spark, lambda c: last_entity_sentence(sentences(c)), "Nada. Aqui.") is None
 
 
+def test_token_files_are_packed(spark, scratch_dir):
+    rows = spark.createDataFrame([("http://x/A", 1, k, "a\"b", "O") for k in range(2000)], "iri string, sentence_no int, token_no int, token string, label string")
+    path = Path(write_token_labels(rows, f"{scratch_dir}/tokens"))
+    assert sum(f.stat().st_size for f in path.glob("part-*")) < 20_000
+    back = spark.read.option("sep", "\t").option("header", "true").option("quote", "").csv(str(path))
+    assert back.count() == 2000 and tuple(back.filter("token_no = 7").first()) == ("http://x/A", "1", "7", "a\"b", "O")
+
+
 def test_token_labels(spark):
     got = value(spark, token_labels, "Ana viu { Nova_PLACE York_PLACE } .")
     assert [(t.token, t.label) for t in got] == [("Ana", "O"), ("viu", "O"), ("Nova", "PLACE"),
