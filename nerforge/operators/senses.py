@@ -55,28 +55,35 @@ def weigh_senses(uses: DataFrame, most: int) -> DataFrame:
     """The uses with two candidates or more, and ranked: the ``most`` senses that other articles use most often, as (rarity, entity, likeness).
 
     rarity is the negative number of those articles. Only what the article itself links can
-    fall in that order once the article is left out, so as many more senses are fetched.
+    fall in that order once the article is left out, so as many more senses are looked at.
     """
     summed = F.array(*[F.sum(F.col("context")[i]) for i in range(PLACES)])
     senses = uses.select("form", F.explode("linked").alias("entity"), "context").groupBy("form", "entity").agg(
         F.count(F.lit(1)).alias("articles"), summed.alias("sum"))
     senses = stage(senses, "senses")
-    # Ranks are found without the vectors, which would be sorted along.
-    order = senses.select("form", "entity", "articles").selectExpr(
-        "form", "entity", "row_number() OVER (PARTITION BY form ORDER BY articles DESC, entity) AS place")
-    senses = stage(senses.join(order, ["form", "entity"]), "ranked-senses")
-
     uses = uses.filter("candidates > 1 AND size(shared) > 0")
-    places = F.sequence(F.lit(1), F.least(F.col("senses"), F.size("linked") + most).cast("int"))
-    own = F.array_contains("linked", F.col("entity"))
-    articles = F.col("articles") - own.cast("long")
-    alike = _dot(F.col("sum"), F.col("context")) - F.when(own, _dot(F.col("context"), F.col("context"))).otherwise(0.0)
-    # One article more in the divisor: a single similar article says less than many.
-    likeness = alike / F.lit(float(LENGTH) ** 2) / (articles + 1)
-    weighed = (uses.select("iri", "form", "linked", "context", F.explode(places).alias("place")).join(senses, ["form", "place"])
-               .filter(articles > 0).groupBy("iri", "form")
-               .agg(F.sort_array(F.collect_list(F.struct((-articles).alias("rarity"), "entity", likeness.alias("likeness")))).alias("ranked")))
-    return uses.select("iri", "form", "shared", "candidates").join(weighed.withColumn("ranked", F.slice("ranked", 1, most)), ["iri", "form"])
+    needed = uses.groupBy("form").agg((F.max(F.size("linked")) + most).alias("needed"))
+    # Ranks are found without the vectors, which would be sorted along.
+    order = (senses.select("form", "entity", "articles").selectExpr("form", "entity", "row_number() OVER (PARTITION BY form ORDER BY articles DESC, entity) AS place")
+             .join(needed, "form").filter("place <= needed").select("form", "entity", "place"))
+    # One row for each name, so that a use meets all its senses at once and is never repeated for each.
+    named = stage(senses.join(order, ["form", "entity"]).groupBy("form").agg(
+        F.sort_array(F.collect_list(F.struct("place", "entity", "articles", "sum"))).alias("known")), "ranked-senses")
+
+    def own(sense: Column) -> Column:
+        return F.array_contains("linked", sense["entity"])
+
+    def articles(sense: Column) -> Column:
+        return sense["articles"] - own(sense).cast("long")
+
+    def weighed(sense: Column) -> Column:
+        alike = _dot(sense["sum"], F.col("context")) - F.when(own(sense), _dot(F.col("context"), F.col("context"))).otherwise(0.0)
+        # One article more in the divisor: a single similar article says less than many.
+        likeness = alike / F.lit(float(LENGTH) ** 2) / (articles(sense) + 1)
+        return F.struct((-articles(sense)).alias("rarity"), sense["entity"].alias("entity"), likeness.alias("likeness"))
+
+    others = F.filter(F.slice("known", F.lit(1), F.size("linked") + most), lambda sense: articles(sense) > 0)
+    return uses.join(named, "form").select("iri", "form", "shared", "candidates", F.slice(F.sort_array(F.transform(others, weighed)), 1, most).alias("ranked"))
 
 
 def _choice(weight: Column) -> Column:

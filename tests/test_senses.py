@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from nerforge.operators.senses import resolve_ambiguous_names
+from nerforge.operators.senses import name_uses, resolve_ambiguous_names, weigh_senses
 
 COLUMNS = "iri string, form string, entity string"
 
@@ -45,6 +45,13 @@ def test_other_links_tell_senses_apart(spark):
     assert sum(r.frequent == r.entity for r in rows) == 40
 
 
+def test_uses_are_not_repeated_for_their_senses(spark):
+    mentions = [(f"a{i}", form, f"e{i % 20}") for i in range(60) for form in ("n", f"other {i % 7}")]
+    weighed = weigh_senses(name_uses(spark.createDataFrame(mentions, COLUMNS)), 10)
+    assert {len(r.ranked) for r in weighed.filter("form = 'n'").collect()} == {10}
+    assert "Generate" not in weighed._jdf.queryExecution().toString()
+
+
 def test_without_ambiguous_names(spark):
     assert resolve_ambiguous_names(spark.createDataFrame([], COLUMNS)).count() == 0
     assert resolve_ambiguous_names(spark.createDataFrame([("a", "n", "e"), ("b", "n", "e")], COLUMNS)).count() == 0
