@@ -1,9 +1,7 @@
 """Wikitext cleaning and link parsing as Spark column expressions.
 
-Everything here is a chain of built-in regex, string and higher-order array functions,
-so it runs inside the JVM and needs no Python worker. Where a match must be
-transformed (a link becomes a marker with a computed IRI), the matches are wrapped in a
-``\\x01`` sentinel, the text is split on it and the odd pieces are transformed.
+All but ``render`` are chains of built-in regex, string and higher-order array functions,
+which run inside the JVM and need no Python worker.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nerforge.functions.iri import capitalise_first, title_to_iri
+from nerforge.functions.iri import capitalise_first, resource_prefix, title_to_iri
 
 SENTINEL = "\x01"
 # Private characters that stand for a pipe within a link's text and for the braces of a tagged span, until the text is final.
@@ -148,98 +146,28 @@ def link_targets(body: Column, language: str = "pt") -> Column:
                                         lambda t: title_to_iri(t, language)))
 
 
-# Rendering to prose with link markers {[form|IRI]}.
-TABLE_OPEN_LINE = r"(?m)^[ \t]*\{\|[^\n]*$"
-TABLE_CLOSE = r"(?m)^[ \t]*\|\}"
-TABLE_ROW_LINE = r"(?m)^[ \t]*\|-[^\n]*$"
-# A line of cells is cut at '||' or '!!'; what stands before a single '|' of a cell are its attributes.
-TABLE_CELLS_LINE = r"(?m)^[ \t]*[|!]([^\n]*)$"
-TABLE_CELL_SEPARATOR = r"\|\||!!"
-CELL_ATTRIBUTES = r"^(?:\s*[\w-]+\s*=\s*(?:\"[^\"|]*\"|'[^'|]*'|[^\s\"'|]+))+\s*\|"
-# A redirect that stood behind a comment or a line break keeps its '#', by which it is recognised.
-LIST_MARKER = r"(?m)^(?!\s*#(?i:redirect))[*#:;]+"
-# Character references that stand for themselves in prose.
-ENTITIES = {"&nbsp;": " ", "&#160;": " ", "&ndash;": "–", "&mdash;": "—", "&quot;": '"', "&#39;": "'", "&apos;": "'",
-            "&lt;": "<", "&gt;": ">", "&amp;": "&"}
-EXTERNAL_LINK = r"\[(?:https?|ftp)://[^\s\]]*(?:\s+([^\]]*))?\]"
-HTML_TAG = r"</?[A-Za-z][^<>]*>"
-# What holds none of these has no markup for ``prose`` to remove.
-PROSE_MARKUP = r"''|[\[<&]"
-BLANKS = "".join(map(chr, range(0x21)))
+# A link in rendered text.
 MARKER = r"\{\[(.+?)\|(.+?)\]\}"
 
 
-def link_marker(piece: Column, language: str) -> Column:
-    """``{[form|IRI]} `` for one wrapped link, or the form alone when it is not a mention.
-
-    Letters that directly follow a labelled link stay in the text behind its marker. A pipe
-    within the form is written as ``PIPE``.
-    """
-    def write(link: Column) -> Column:
-        rest = F.when(F.instr(link["content"], "|") > 0, link["trail"]).otherwise("")
-        return once(parse_link(link["content"], link["trail"]), lambda parsed: F.when(
-            (parsed["form"] != "") & (parsed["target"] != ""),
-            F.concat(F.lit("{["), F.translate(parsed["form"], "|", PIPE), F.lit("|"),
-                     title_to_iri(parsed["target"], language), F.lit("]}"), rest, F.lit(" ")))
-            .otherwise(F.concat(parsed["form"], rest)))
-
-    return once(F.struct(F.regexp_extract(piece, LINK, 1).alias("content"), F.regexp_extract(piece, LINK, 2).alias("trail")), write)
-
-
-def prose(piece: Column) -> Column:
-    """Text between links: quote markup, external link syntax and HTML tags removed, character references decoded."""
-    def clean(text: Column) -> Column:
-        plain = F.regexp_replace(text, QUOTE_RUN, "")
-        plain = F.regexp_replace(plain, EXTERNAL_LINK, "$1")
-        plain = F.regexp_replace(plain, HTML_TAG, " ")
-        for reference, character in ENTITIES.items():
-            plain = F.replace(plain, F.lit(reference), F.lit(character))
-        return F.when(text.rlike(PROSE_MARKUP), plain).otherwise(text)
-
-    return once(piece, clean)
-
-
-def table_cells(text: Column) -> Column:
-    """Lines of table cells as plain text: separators become blanks, cell attributes go."""
-    lines = F.split(F.regexp_replace(text, TABLE_CELLS_LINE, SENTINEL + "$1" + SENTINEL), SENTINEL)
-    plain = lambda cell: F.regexp_replace(cell, CELL_ATTRIBUTES, "")
-    return F.array_join(F.transform(lines, lambda line, i: F.when(
-        i % 2 == 1, F.array_join(F.transform(F.split(line, TABLE_CELL_SEPARATOR), plain), " ")).otherwise(line)), "")
-
-
 def render(body: Column, language: str = "pt") -> Column:
     """Clean wikitext to one line of prose with link markers.
 
     Comments, references, templates, media and category links and headings go; source
     and math blocks become the phrases ``Source code.`` and ``math expression``; table and
     list syntax is flattened; quote markup and HTML tags are removed; each mention link
-    becomes ``{[form|IRI]}``; white space is collapsed and the ends trimmed.
+    becomes ``{[form|IRI]}``; white space is collapsed and the ends trimmed. Texts pass through
+    Python in Arrow batches, where some twenty replacements cost far less than in the JVM.
     """
-    text = strip_private(body)
-    text = F.regexp_replace(text, COMMENT, "")
-    text = F.regexp_replace(text, REF_SELF_CLOSING, "")
-    text = F.regexp_replace(text, REF_BLOCK, "")
-    text = F.regexp_replace(text, SOURCE_BLOCK, " Source code. ")
-    text = F.regexp_replace(text, MATH_BLOCK, " math expression ")
-    text = strip_nested_templates(text)
-    text = F.regexp_replace(text, MEDIA_LINK, "")
-    text = F.regexp_replace(text, HEADING_LINE, "")
-    for pattern in (TABLE_OPEN_LINE, TABLE_CLOSE, TABLE_ROW_LINE):
-        text = F.regexp_replace(text, pattern, "")
-    text = F.regexp_replace(table_cells(text), LIST_MARKER, "")
-    wrapped = F.regexp_replace(text, LINK, SENTINEL + "$0" + SENTINEL)
-    pieces = F.split(wrapped, SENTINEL)
-    rendered = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, link_marker(p, language))
-                           .otherwise(prose(p)))
-    joined = F.regexp_replace(F.array_join(rendered, ""), r"\s+", " ")
-    return F.coalesce(F.btrim(joined, F.lit(BLANKS)), F.lit(""))
+    from nerforge.functions.prose import prose
+    return F.arrow_udf(prose, "string")(body, F.lit(resource_prefix(language)), F.lit("math expression"))
 
 
 def code_links(body: Column, language: str = "pt") -> Column:
     """Distinct (form, entity) mention links inside source and math blocks, which ``render`` replaces by a phrase."""
     blocks = F.concat(*[F.array_join(F.regexp_extract_all(F.regexp_replace(body, COMMENT, ""), F.lit(block), 0), "\n") for block in (SOURCE_BLOCK, MATH_BLOCK)])
     found = F.transform(mention_links(blocks, language), lambda p: F.struct(F.translate(p["form"], "|", PIPE).alias("form"), p["entity"].alias("entity")))
-    return F.when(body.rlike("<(source|math)"), found).otherwise(F.array().cast("array<struct<form:string,entity:string>>"))
+    return F.when(body.contains("<source") | body.contains("<math"), found).otherwise(F.array().cast("array<struct<form:string,entity:string>>"))
 
 
 def unlink(text: Column) -> Column:

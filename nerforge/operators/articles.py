@@ -46,9 +46,9 @@ def render_articles(articles: DataFrame, language: str = "pt", keep_code_links:
     article twice. ``keep_code_links`` adds a column ``code_links`` with the mentions inside
     source and math blocks, of which the text keeps only a phrase.
     """
-    extra = [c for c in articles.columns if c not in ("iri", "body")]
     if keep_code_links:
-        extra.append(code_links(F.col("body"), language).alias("code_links"))
+        articles = articles.withColumn("code_links", code_links(F.col("body"), language))
+    extra = [c for c in articles.columns if c not in ("iri", "body")]
     return articles.select("iri", *extra, F.explode(F.array(render(F.col("body"), language))).alias("text"))
 
 

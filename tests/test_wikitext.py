@@ -72,3 +72,15 @@ def test_late_redirects_are_recognised(spark):
 def test_a_body_is_cleaned_once_for_its_links(spark):
     plan = spark.createDataFrame([("[[a]]",)], "body string").select(W.mention_links(F.col("body")).alias("v"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("<!--") == 1
+
+
+def test_rendering_takes_one_pass_outside_the_jvm(spark):
+    df = spark.createDataFrame([("a [[b]]",)], "body string").select(W.render(F.col("body")).alias("v"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan
+
+
+def test_render_knows_all_line_ends_and_unusual_links(spark):
+    body = "= T =\r\n{|\r|- | x=y | a || b\r\n|}\n*: c [[ d|]] [[|e]] [[f% g?#h|i|''j'']]k {{l{{m}}n}} [http://x y] &lt;o"
+    assert one(spark, W.render, body) == "a b c e {[i" + W.PIPE + "j|" + P + "F%25_g%3F]}k y <o"
+    assert one(spark, W.render, None) == ""
