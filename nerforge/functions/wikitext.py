@@ -177,6 +177,9 @@ def unlink(text: Column) -> Column:
 
 def markers(text: Column) -> Column:
     """(form, entity) structs of the link markers in rendered text, distinct, first seen first."""
-    forms = F.regexp_extract_all(text, F.lit(MARKER), 1)
-    entities = F.regexp_extract_all(text, F.lit(MARKER), 2)
-    return F.array_distinct(F.arrays_zip(forms.alias("form"), entities.alias("entity")))
+    def parts(marker: Column) -> Column:
+        pipe = F.locate("|", marker, 4)
+        return F.struct(F.substring(marker, F.lit(3), pipe - 3).alias("form"), F.substring(marker, pipe + 1, F.length(marker) - pipe - 2).alias("entity"))
+
+    # Whole markers are compared, since distinct structs take a comparison of each pair.
+    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(MARKER), 0)), parts)

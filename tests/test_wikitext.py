@@ -84,3 +84,10 @@ def test_render_knows_all_line_ends_and_unusual_links(spark):
     body = "= T =\r\n{|\r|- | x=y | a || b\r\n|}\n*: c [[ d|]] [[|e]] [[f% g?#h|i|''j'']]k {{l{{m}}n}} [http://x y] &lt;o"
     assert one(spark, W.render, body) == "a b c e {[i" + W.PIPE + "j|" + P + "F%25_g%3F]}k y <o"
     assert one(spark, W.render, None) == ""
+
+
+def test_markers_are_searched_once_and_distinct(spark):
+    text = f"{{[a|{P}A]}} {{[b|{P}B]}} {{[a|{P}A]}} {{[a|{P}B]}}"
+    assert [tuple(m) for m in one(spark, W.markers, text)] == [("a", P + "A"), ("b", P + "B"), ("a", P + "B")]
+    plan = spark.createDataFrame([(text,)], "body string").select(W.markers(F.col("body")).alias("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_extract_all") == 1
